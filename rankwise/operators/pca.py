@@ -73,10 +73,14 @@ def covariance_eigen_shares(df: DataFrame, cov: dict[tuple[str, str], str], cols
                        + (col("a22") - col("q")) * (col("a22") - col("q"))
                        + (col("a33") - col("q")) * (col("a33") - col("q")) + 2 * col("p1"))
     s4 = s3.withColumn("p", F.sqrt(col("p2") / 6))
+    # p = 0 means a multiple of the identity: every eigenvalue equals q.
     s5 = s4.withColumns({
-        "b11": (col("a11") - col("q")) / col("p"), "b22": (col("a22") - col("q")) / col("p"),
-        "b33": (col("a33") - col("q")) / col("p"), "b12": col("a12") / col("p"),
-        "b13": col("a13") / col("p"), "b23": col("a23") / col("p"),
+        "b11": F.try_divide(col("a11") - col("q"), col("p")),
+        "b22": F.try_divide(col("a22") - col("q"), col("p")),
+        "b33": F.try_divide(col("a33") - col("q"), col("p")),
+        "b12": F.try_divide(col("a12"), col("p")),
+        "b13": F.try_divide(col("a13"), col("p")),
+        "b23": F.try_divide(col("a23"), col("p")),
     })
     det = (col("b11") * (col("b22") * col("b33") - col("b23") * col("b23"))
            - col("b12") * (col("b12") * col("b33") - col("b23") * col("b13"))
