@@ -34,6 +34,7 @@ SHORTLIST_SLACK = 1e-12
 DIRTY_BLOCK = 4096
 DONOR_BLOCK = 32768
 CHUNK = 256
+MAX_TILE_TASKS = 20_000
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
@@ -202,8 +203,14 @@ def nearest_donor(dirty: DataFrame, donors: DataFrame, cols: list[str] = VECTOR_
              .withColumn("_j", F.pmod(F.xxhash64("row_id"), F.col("_J")).cast("int"))
              .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_I") - 1))))
     keys = [*gcols, "_i", "_j"]
-    shortlist = (d_rep.select(*keys, "row_id", *names).groupBy(*keys)
-                 .cogroup(c_rep.select(*keys, "row_id", *names).groupBy(*keys))
+    # One task per tile: tiles are few and heavy, so adaptive coalescing of their
+    # small inputs would serialize them. Both sides share this partitioning, so
+    # the co-group adds no further shuffle.
+    n_tiles = plan.agg(F.sum(F.col("_I") * F.col("_J"))).first()[0] or 1
+    parts = int(min(max(n_tiles, 1), MAX_TILE_TASKS))
+    d_rep = d_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
+    c_rep = c_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
+    shortlist = (d_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys))
                  .applyInPandas(_tile_shortlist(names, approximate), PAIR_SCHEMA))
     best = pick_best(shortlist)
 
