@@ -80,11 +80,13 @@ def apply_dictionaries(df: DataFrame, dictionaries: DataFrame, cols: list[str],
     With ``handle_invalid="error"``, a NULL or unknown value fails the job.
     """
     out = df
+    # One small aggregate sizes every dictionary before choosing its join.
+    sizes = {r["column_name"]: r["n"] for r in
+             dictionaries.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
     for c in cols:
         d = (dictionaries.where(F.col("column_name") == c)
              .select(F.col("value").alias(f"_v_{c}"), F.col("idx").alias(f"{c}{suffix}")))
-        n = d.count()
-        side = F.broadcast(d) if n <= BROADCAST_DICTIONARY_ROWS else d
+        side = F.broadcast(d) if sizes.get(c, 0) <= BROADCAST_DICTIONARY_ROWS else d
         out = out.join(side, out[c].cast("string") == side[f"_v_{c}"], "left").drop(f"_v_{c}")
         if handle_invalid == "error":
             out = out.withColumn(

@@ -43,8 +43,6 @@ def clean(rows: DataFrame, checkpoint: bool = True) -> Cleaning:
     """
     encoded = encoded_rankings(rows)
     matches = match_donors(encoded)
-    if checkpoint:
-        matches = reliable_checkpoint(matches)
     cleaned = merge_repaired(donor_rows(encoded), donor_fill(encoded, matches))
     if checkpoint:
         cleaned = reliable_checkpoint(cleaned)
