@@ -61,19 +61,21 @@ def current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_revision(rankings(spark, base_dir))
 
 
-def latest_revision_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_revision_merge(spark: SparkSession, base_dir: str, batches: int = 2) -> DataFrame:
     """Upsert submissions, batch by batch in loaded_at order, into a persistent
     target holding the latest revision per (institute_id, year).
 
-    Batches are the calendar years of loaded_at; each merge commits a new target
-    snapshot. The last batch is merged a second time to show the merge is
-    idempotent.
+    The input is cut into ``batches`` consecutive loaded_at ranges (by calendar
+    year of loaded_at); each merge commits a new target snapshot. The last batch is
+    merged a second time to show the merge is idempotent.
     """
-    rows = rankings(spark, base_dir).withColumn("_batch", F.year("loaded_at"))
-    batches = [r[0] for r in rows.select("_batch").distinct().orderBy("_batch").collect()]
+    rows = rankings(spark, base_dir).withColumn("_load_year", F.year("loaded_at"))
+    years = [r[0] for r in rows.select("_load_year").distinct().orderBy("_load_year").collect()]
+    size = max(1, -(-len(years) // batches))
+    spans = [years[i:i + size] for i in range(0, len(years), size)]
     target = run_path(spark, "current-rankings")
-    for b in batches + batches[-1:]:
-        batch = rows.where(F.col("_batch") == b)
+    for span in spans + spans[-1:]:
+        batch = rows.where(F.col("_load_year").isin(span))
         store.commit(spark, target, merge_latest(store.read_current(spark, target), batch))
     return store.read_current(spark, target).select(*CURRENT_COLUMNS)
 

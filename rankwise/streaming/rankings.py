@@ -143,3 +143,47 @@ def ingest_files(spark: SparkSession, landing: str, target: str, checkpoint: str
 
     _run(lines.writeStream.foreachBatch(sink), checkpoint)
     return read_batches(spark, f"{target}/rows"), read_batches(spark, f"{target}/quarantine")
+
+
+def clean_rankings(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                   schema: StructType, max_files: int | None = 1) -> DataFrame:
+    """Repair dirty rows as they arrive, using the donors seen so far.
+
+    Every micro-batch adds its new rows (replays removed by row_id) to a snapshot
+    of all rows seen, re-fits the text dictionaries over them, and repairs the
+    batch's dirty rows from the donor rows seen up to and including this batch.
+    The batch's rows, donors and repaired rows alike, land in
+    ``target/rows/batch=<id>`` in the cleaned layout; indices are those of the
+    dictionaries at the time of the batch. Each batch rereads the rows seen so far,
+    so its cost grows with the history.
+    """
+    from rankwise.operators.donors import nearest_donor
+    from rankwise.operators.repair import donor_fill, donor_rows, encode_rankings
+    from rankwise.session import reliable_checkpoint
+    from rankwise.spec import CLEAN_COLUMNS, KEY
+
+    seen_path = f"{target}/seen"
+    cols = [KEY, *RANKING_COLUMNS]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        seen = store.read_current(spark, seen_path)
+        fresh = batch.select(*cols).dropDuplicates([KEY])
+        if seen is not None:
+            fresh = fresh.join(seen.select(KEY), KEY, "left_anti")
+        fresh = reliable_checkpoint(fresh)
+        everything = fresh if seen is None else seen.select(*cols).unionByName(fresh)
+        encoded = reliable_checkpoint(
+            encode_rankings(everything).join(fresh.select(KEY, F.lit(True).alias("_new")), KEY, "left")
+            .fillna({"_new": False}))
+        donors = encoded.where(~F.col("dirty"))
+        dirty_new = encoded.where(F.col("dirty") & F.col("_new"))
+        matches = nearest_donor(dirty_new, donors)
+        scope = encoded.where(F.col("_new") | ~F.col("dirty"))
+        repaired = donor_fill(scope, matches)
+        kept = donor_rows(encoded.where(F.col("_new")))
+        kept.unionByName(repaired).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
+            f"{target}/rows/batch={batch_id}")
+        store.commit(spark, seen_path, everything)
+
+    _run(_source(spark, landing, schema, max_files).writeStream.foreachBatch(sink), checkpoint)
+    return read_batches(spark, f"{target}/rows")
