@@ -31,9 +31,12 @@ from rankwise.spec import KEY, VECTOR_COLUMNS
 TIE_EPS = 1e-12
 # Extra slack for the blocked matrix product before exact rescoring.
 SHORTLIST_SLACK = 1e-12
-DIRTY_BLOCK = 4096
-DONOR_BLOCK = 32768
+DIRTY_BLOCK = 2048
+DONOR_BLOCK = 16384
 CHUNK = 256
+# Single-precision pre-ranking keeps every donor this close to the row's best;
+# well above twice the float32 error of a unit-vector cosine (about 7e-7).
+PREFILTER_MARGIN = 4e-6
 MAX_TILE_TASKS = 20_000
 
 PAIR_SCHEMA = T.StructType([
@@ -91,8 +94,14 @@ def _exact_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _tile_shortlist(names: list[str], approximate: bool = False):
-    """Tile task. Exact mode keeps every donor within a hair of the row's best score;
-    approximate mode works in single precision and keeps one donor per row."""
+    """Tile task.
+
+    Exact mode ranks in single precision first: a float32 cosine of unit vectors
+    is within about 7e-7 of the exact one, so every donor within PREFILTER_MARGIN
+    of the row's single-precision best is rescored exactly (fixed summation order),
+    and those within a hair of the exact best leave the tile. Approximate mode keeps
+    the single-precision winner only.
+    """
     def run(dirty: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
         if dirty.empty or donors.empty:
             return pd.DataFrame({"row_id": pd.Series([], dtype="int64"),
@@ -104,10 +113,8 @@ def _tile_shortlist(names: list[str], approximate: bool = False):
         c_ids = donors["row_id"].to_numpy(dtype=np.int64)
         dn = np.sqrt(np.einsum("ij,ij->i", d, d))
         cn = np.sqrt(np.einsum("ij,ij->i", c, c))
-        dtype = np.float32 if approximate else np.float64
-        du = (d / np.where(dn == 0, 1.0, dn)[:, None]).astype(dtype)
-        cu = (c / np.where(cn == 0, 1.0, cn)[:, None]).astype(dtype)
-        cu_t = np.ascontiguousarray(cu.T)
+        du = (d / np.where(dn == 0, 1.0, dn)[:, None]).astype(np.float32)
+        cu_t = np.ascontiguousarray((c / np.where(cn == 0, 1.0, cn)[:, None]).astype(np.float32).T)
         out_r, out_c = [], []
         for start in range(0, len(d), CHUNK):
             s = du[start:start + CHUNK] @ cu_t
@@ -116,7 +123,12 @@ def _tile_shortlist(names: list[str], approximate: bool = False):
                 r = np.arange(len(k))
             else:
                 best = s.max(axis=1)
-                r, k = np.nonzero(s >= (best - (TIE_EPS + SHORTLIST_SLACK))[:, None])
+                r, k = np.nonzero(s >= (best - PREFILTER_MARGIN)[:, None])
+                exact = _exact_rows(d[r + start], c[k])
+                top = np.full(len(s), -np.inf)
+                np.maximum.at(top, r, exact)
+                keep = exact >= top[r] - (TIE_EPS + SHORTLIST_SLACK)
+                r, k = r[keep], k[keep]
             out_r.append(r + start)
             out_c.append(k)
         r = np.concatenate(out_r)
