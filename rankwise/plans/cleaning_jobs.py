@@ -92,6 +92,18 @@ def nearest_donor_within_state(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(KEY, "donor_id", "similarity"))
 
 
+def nearest_donor_within_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Donors limited to rows of the same ranking year; NULL when none.
+
+    Blocking by year divides the search cost by about the number of years and keeps
+    a repaired value from the same ranking round.
+    """
+    enc = encoded_rankings(rankings(spark, base_dir))
+    found = match_donors(enc, block_by=["year"])
+    return (dirty_part(enc).select(KEY).join(found, KEY, "left")
+            .select(KEY, "donor_id", "similarity"))
+
+
 def approx_nearest_donor(spark: SparkSession, base_dir: str) -> DataFrame:
     """A near-best donor per dirty row, ranked in single precision."""
     enc = encoded_rankings(rankings(spark, base_dir))

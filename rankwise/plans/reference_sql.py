@@ -194,6 +194,12 @@ nearest AS (
   GROUP BY p.row_id)"""
 
 COSINE_PAIRS = f"WITH {PAIRS} SELECT row_id, donor_id, similarity FROM pairs"
+
+# Nearest donor among donors of the same ranking year; NULL when the year has none.
+NEAREST_DONOR_WITHIN_YEAR = "WITH " + NEAREST.replace(
+    "WHERE a.dirty AND NOT b.dirty", "WHERE a.dirty AND NOT b.dirty AND a.year = b.year") + """
+SELECT e.row_id, n.donor_id, n.similarity FROM enc e LEFT JOIN nearest n USING (row_id)
+WHERE e.dirty"""
 NEAREST_DONOR = f"WITH {NEAREST} SELECT row_id, donor_id, similarity FROM nearest"
 DONOR_REUSE_COUNTS = (f"WITH {NEAREST} SELECT donor_id, count(*) AS n_repaired FROM nearest "
                       "GROUP BY donor_id")
@@ -319,6 +325,7 @@ BY_QUERY = {
     "string_index_many": STRING_INDEX_MANY,
     "cosine_pairs": COSINE_PAIRS,
     "nearest_donor": NEAREST_DONOR,
+    "nearest_donor_within_year": NEAREST_DONOR_WITHIN_YEAR,
     "donor_reuse_counts": DONOR_REUSE_COUNTS,
     "clean_rankings": CLEAN_RANKINGS,
     "merge_repaired": CLEAN_RANKINGS,
