@@ -123,3 +123,14 @@ def vector_element(df: DataFrame, col: str = "features", index: int = 0,
         from pyspark.ml.functions import vector_to_array
         arr = vector_to_array(arr)
     return df.withColumn(out, round_half_up(F.get(arr, index), digits))
+
+
+def select_features(df: DataFrame, cols: list[str] | slice, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep feature columns, by name or by a slice of column positions, plus ``keep``.
+
+    Everything else (temporaries, raw inputs) is dropped, so later scans read only
+    what the model needs.
+    """
+    names = df.columns[cols] if isinstance(cols, slice) else list(cols)
+    extra = [k for k in keep if k not in names]
+    return df.select(*extra, *names)

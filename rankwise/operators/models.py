@@ -84,6 +84,16 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
         F.when(F.col("_var") > 0, F.lit(1.0) - F.col("_mse") / F.col("_var")).alias("r2"))
 
 
+def rmse(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: sqrt(mean((label - prediction)^2))."""
+    return regression_metrics(df, label, prediction).select("rmse")
+
+
+def r2(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: 1 - SSE / SST around the mean label; NULL for a constant label."""
+    return regression_metrics(df, label, prediction).select("r2")
+
+
 def coefficients(model, terms: list[str]) -> list[tuple[str, float]]:
     """('intercept', b0), then one (term, slope) per feature, in feature order."""
     return [("intercept", float(model.intercept))] + [

@@ -65,3 +65,16 @@ def test_split_hash_matches_md5(spark):
         assert got[i] == (h, h % 10000 < 7000)
     share = np.mean([v[1] for v in got.values()])
     assert 0.6 < share < 0.8
+
+
+def test_select_features_by_name_and_position(spark):
+    df = spark.createDataFrame([(1, 2.0, 3.0, "t")], "row_id long, a double, b double, tmp string")
+    assert fx.select_features(df, ["b", "a"], keep=("row_id",)).columns == ["row_id", "b", "a"]
+    assert fx.select_features(df, slice(1, 3)).columns == ["a", "b"]
+
+
+def test_rmse_and_r2_alone(spark):
+    from rankwise.operators.models import r2, rmse
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 5.0)], "label double, prediction double")
+    assert math.isclose(rmse(df).first()[0], math.sqrt(4 / 3))
+    assert math.isclose(r2(df).first()[0], -1.0)
