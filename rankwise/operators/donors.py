@@ -38,6 +38,7 @@ CHUNK = 256
 # well above twice the float32 error of a unit-vector cosine (about 7e-7).
 PREFILTER_MARGIN = 4e-6
 MAX_TILE_TASKS = 20_000
+MAX_BROADCAST_GROUPS = 100_000
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
@@ -206,8 +207,11 @@ def nearest_donor(dirty: DataFrame, donors: DataFrame, cols: list[str] = VECTOR_
     d = d.where(~zero)
 
     plan = _block_plan(d, c, gcols, dirty_block, donor_block)
-    # One plan row per group: the number of groups is small next to the rows.
-    plan = F.broadcast(plan)
+    stats = plan.agg(F.count("*").alias("groups"),
+                     F.sum(F.col("_I") * F.col("_J")).alias("tiles")).first()
+    # One plan row per group; broadcast it only while the group count is small.
+    if (stats["groups"] or 0) <= MAX_BROADCAST_GROUPS:
+        plan = F.broadcast(plan)
     d_rep = (d.join(plan, gcols)
              .withColumn("_i", F.pmod(F.xxhash64("row_id"), F.col("_I")).cast("int"))
              .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_J") - 1))))
@@ -218,7 +222,7 @@ def nearest_donor(dirty: DataFrame, donors: DataFrame, cols: list[str] = VECTOR_
     # One task per tile: tiles are few and heavy, so adaptive coalescing of their
     # small inputs would serialize them. Both sides share this partitioning, so
     # the co-group adds no further shuffle.
-    n_tiles = plan.agg(F.sum(F.col("_I") * F.col("_J"))).first()[0] or 1
+    n_tiles = stats["tiles"] or 1
     parts = int(min(max(n_tiles, 1), MAX_TILE_TASKS))
     d_rep = d_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
     c_rep = c_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
