@@ -119,6 +119,25 @@ def rank_change_by_institute(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("prev_rank") - F.col("overall_rank")).cast("int").alias("change"))
 
 
+def institute_rank_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each institute's current submission per year beside its previous year's.
+
+    One row per current (institute_id, year): overall rank, score and perception
+    rank, with the same three of the latest earlier year (NULL for the first). An
+    institute has at most one current row per year, so its window stays small
+    whatever its number of raw submissions.
+    """
+    cur = current_rows(spark, base_dir).select("institute_id", "year", "overall_rank", "score",
+                                               "pr_rank")
+    w = Window.partitionBy("institute_id").orderBy("year")
+    return cur.select(
+        "institute_id", "year", "overall_rank", "score", "pr_rank",
+        F.lag("year").over(w).alias("prev_year"),
+        F.lag("overall_rank").over(w).alias("prev_overall_rank"),
+        F.lag("score").over(w).alias("prev_score"),
+        F.lag("pr_rank").over(w).alias("prev_pr_rank"))
+
+
 def rank_score_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spearman correlation of score and overall rank per year (average ranks for ties)."""
     cur = _ranked_current(spark, base_dir).where(valid_score()).select(

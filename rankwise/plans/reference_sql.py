@@ -265,6 +265,14 @@ SELECT institute_id, year, prev_year, overall_rank, prev_rank,
 FROM k WHERE prev_year IS NOT NULL
 """
 
+INSTITUTE_RANK_HISTORY = f"""
+WITH {CURRENT}
+SELECT institute_id, year, overall_rank, score, pr_rank,
+       lag(year) OVER w AS prev_year, lag(overall_rank) OVER w AS prev_overall_rank,
+       lag(score) OVER w AS prev_score, lag(pr_rank) OVER w AS prev_pr_rank
+FROM cur WINDOW w AS (PARTITION BY institute_id ORDER BY year)
+"""
+
 STATE_KEYS = f"""
 keys AS (SELECT {FOLD.format(c='state_name')} AS k, state_code FROM states
          UNION SELECT {FOLD.format(c='state_code')}, state_code FROM states)
@@ -336,6 +344,7 @@ BY_QUERY = {
     "latest_revision_merge": LATEST_REVISION_MERGE,
     "top_ranked_per_year": TOP_RANKED_PER_YEAR,
     "rank_change_by_institute": RANK_CHANGE_BY_INSTITUTE,
+    "institute_rank_history": INSTITUTE_RANK_HISTORY,
     "state_codes": STATE_CODES,
     "state_year_summary": STATE_YEAR_SUMMARY,
     "duplicate_content_groups": DUPLICATE_CONTENT_GROUPS,
