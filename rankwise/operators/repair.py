@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankwise.functions.validity import any_true, is_invalid
 from rankwise.operators.donors import with_vector
 from rankwise.operators.encoding import apply_dictionaries, fit_dictionaries
-from rankwise.spec import INDEX_COLUMNS, INT_COLUMNS, KEY, NUMBER_COLUMNS, TEXT_COLUMNS, VECTOR_COLUMNS
+from rankwise.spec import INT_COLUMNS, KEY, NUMBER_COLUMNS, TEXT_COLUMNS, VECTOR_COLUMNS
 
 
 def encode_rankings(rows: DataFrame, sentinel: float | None = -1.0,
@@ -65,5 +65,3 @@ def merge_repaired(clean: DataFrame, repaired: DataFrame) -> DataFrame:
     """UNION ALL of donor rows and repaired rows, keeping column types."""
     return clean.unionByName(repaired)
 
-
-__all__ = ["encode_rankings", "donor_rows", "donor_fill", "merge_repaired", "INDEX_COLUMNS"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankwise.plans.cleaning_jobs import cleaned_table
 from rankwise.session import reliable_checkpoint, run_path
@@ -64,6 +63,3 @@ def csv_write_new(spark: SparkSession, base_dir: str) -> DataFrame:
         raise RuntimeError(f"a second write to {path} did not fail")
     return read_csv(spark, path, schema=CLEAN_SCHEMA)
 
-
-__all__ = ["ingest_ranking_files", "quarantine_malformed_lines", "file_inventory",
-           "csv_write_overwrite", "csv_write_new", "F"]

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from rankwise.functions import csv_line as P
-from rankwise.spec import RANKING_COLUMNS
 
 # The nine-column schema of a delivered ranking file.
 RANKING_CSV_SCHEMA = StructType([
@@ -79,6 +78,3 @@ def read_ranking_files(spark: SparkSession, path: str, drop_malformed: bool = Tr
         return df.select(*P.typed_fields(F.col("_vals")))
     return df.select(*[F.when(reason.isNull(), c) for c in P.typed_fields(F.col("_vals"))])
 
-
-__all__ = ["RANKING_CSV_SCHEMA", "RANKING_COLUMNS", "parsed_lines", "typed_records",
-           "quarantine", "file_inventory", "read_ranking_files"]

@@ -24,7 +24,7 @@ def test_round_half_up_and_text(spark):
     df = spark.createDataFrame([(0.0005,), (-2.5,), (0.125,), (1.0,), (0.0,), (1e-4,), (0.1,)], "x double")
     got = df.select(round_half_up(F.col("x"), 3).alias("r"), shortest_text(F.col("x")).alias("t")).collect()
     assert [g.r for g in got[:2]] == [0.001, -2.5]
-    assert [g.t for g in got] == ["5.0E-4".replace("5.0E-4", "0.0005"), "-2.5", "0.125", "1.0", "0.0",
+    assert [g.t for g in got] == ["0.0005", "-2.5", "0.125", "1.0", "0.0",
                                   "0.0001", "0.1"]
 
 

@@ -1,6 +1,5 @@
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from rankwise.operators.pca import covariance_eigen_shares, fit_pca, orient
 from rankwise.operators.ranks import average_rank
@@ -46,4 +45,3 @@ def test_average_rank_matches_pandas(spark):
     got = average_rank(df, ["g"], "v", "r").toPandas().set_index("id").sort_index()
     want = pdf.groupby("g")["v"].rank(method="average")
     assert np.allclose(got["r"].to_numpy(), want.to_numpy())
-    assert F is not None

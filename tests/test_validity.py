@@ -1,7 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
-
 from rankwise.operators import cleaning as ops
 from tests.helpers import RAW_SCHEMA
 
@@ -61,4 +59,3 @@ def test_invalid_cell_summary(spark):
            for r in ops.invalid_cell_summary(_rows(spark)).collect()}
     assert out[(2019, "score")] == 4
     assert sum(out.values()) == 10
-    assert F is not None
