@@ -313,6 +313,47 @@ WHERE pr_score IS NOT NULL AND pr_rank IS NOT NULL AND score IS NOT NULL AND yea
   AND NOT {_nan('score')}
 """
 
+_FEATURES = [("name_idx", "name_scaled"), ("state_idx", "state_scaled"), ("score", "score_scaled"),
+             ("pr_rank", "pr_rank_scaled"), ("institute_id_idx", "institute_id_scaled")]
+
+
+def _round3(x: str) -> str:
+    return f"(sign({x}) * floor(abs({x}) * 1000 + 0.5) / 1000.0 + 0.0)"
+
+
+def _scaled(src: str, stats: str) -> str:
+    return ", ".join(
+        _round3(f"CASE WHEN {stats}.hi_{c} = {stats}.lo_{c} THEN 0.5 "
+                f"ELSE ({src}.{c} - {stats}.lo_{c}) / ({stats}.hi_{c} - {stats}.lo_{c}) END") + f" AS {o}"
+        for c, o in _FEATURES)
+
+
+_STATS = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c, _ in _FEATURES)
+
+MINMAX_SCALE = (f"WITH {CLEANED}, st AS (SELECT {_STATS} FROM cleaned) "
+                f"SELECT cleaned.row_id, {_scaled('cleaned', 'st')} FROM cleaned, st")
+
+MINMAX_SCALE_TRAIN_ONLY = (
+    f"WITH {CLEANED}, st AS (SELECT {_STATS} FROM cleaned WHERE {TRAIN}) "
+    f"SELECT cleaned.row_id, {TRAIN.replace('row_id', 'cleaned.row_id')} AS is_train, "
+    f"{_scaled('cleaned', 'st')} FROM cleaned, st")
+
+ASSEMBLE = (f"WITH {CLEANED}, st AS (SELECT {_STATS} FROM cleaned), "
+            f"sc AS (SELECT cleaned.row_id, {_scaled('cleaned', 'st')} FROM cleaned, st) "
+            "SELECT row_id, [" + ", ".join(o for _, o in _FEATURES) + "] AS features FROM sc")
+
+STANDARD_SCALE = f"WITH {CLEANED}, st AS (SELECT " + ", ".join(
+    f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in ["pr_score", "pr_rank", "score"]) + \
+    " FROM cleaned) SELECT cleaned.row_id, " + ", ".join(
+        f"CASE WHEN coalesce(st.s_{c}, 0) = 0 THEN 0.0 ELSE (cleaned.{c} - st.m_{c}) / st.s_{c} END AS {c}_std"
+        for c in ["pr_score", "pr_rank", "score"]) + " FROM cleaned, st"
+
+FIRST_FEATURE_ROUNDED = (
+    f"WITH r AS ({DISTINCT_ROWS}) SELECT row_id, {_round3('pr_score')} AS first_value FROM r "
+    f"WHERE pr_score IS NOT NULL AND pr_rank IS NOT NULL AND score IS NOT NULL AND year IS NOT NULL "
+    f"AND overall_rank IS NOT NULL AND NOT {_nan('pr_score')} AND NOT {_nan('pr_rank')} "
+    f"AND NOT {_nan('score')}")
+
 # Query name -> reference statement.
 BY_QUERY = {
     "yearly_score_summary": YEARLY_SCORE_SUMMARY,
@@ -349,4 +390,9 @@ BY_QUERY = {
     "state_year_summary": STATE_YEAR_SUMMARY,
     "duplicate_content_groups": DUPLICATE_CONTENT_GROUPS,
     "assemble_skip_invalid": ASSEMBLE_SKIP_INVALID,
+    "minmax_scale": MINMAX_SCALE,
+    "minmax_scale_train_only": MINMAX_SCALE_TRAIN_ONLY,
+    "assemble": ASSEMBLE,
+    "standard_scale": STANDARD_SCALE,
+    "first_feature_rounded": FIRST_FEATURE_ROUNDED,
 }
