@@ -348,6 +348,41 @@ STANDARD_SCALE = f"WITH {CLEANED}, st AS (SELECT " + ", ".join(
         f"CASE WHEN coalesce(st.s_{c}, 0) = 0 THEN 0.0 ELSE (cleaned.{c} - st.m_{c}) / st.s_{c} END AS {c}_std"
         for c in ["pr_score", "pr_rank", "score"]) + " FROM cleaned, st"
 
+_SCALED_CTE = (f"{CLEANED}, st AS (SELECT {_STATS} FROM cleaned), "
+               f"sc AS (SELECT cleaned.row_id, {_scaled('cleaned', 'st')} FROM cleaned, st)")
+_NORM = "sqrt(" + " + ".join(f"{o} * {o}" for _, o in _FEATURES) + ")"
+
+L2_NORMALIZE = (f"WITH {_SCALED_CTE} SELECT row_id, CASE WHEN {_NORM} = 0 THEN ["
+                + ", ".join(o for _, o in _FEATURES) + "] ELSE ["
+                + ", ".join(f"{o} / {_NORM}" for _, o in _FEATURES) + "] END AS features_unit FROM sc")
+
+# Scaled values are rounded to three places in [0, 1], where DuckDB's text form of
+# a double is the shortest round-trip form.
+VECTOR_TO_TEXT = (f"WITH {_SCALED_CTE} SELECT row_id, "
+                  + " || ',' || ".join(f"{o}::VARCHAR" for _, o in _FEATURES)
+                  + " AS features_text FROM sc")
+
+DESCRIBE = (f"WITH {_SCALED_CTE}, tr AS (SELECT sc.*, cleaned.year FROM sc JOIN cleaned USING (row_id) "
+            f"WHERE {TRAIN.replace('row_id', 'sc.row_id')}) "
+            + " UNION ALL ".join(
+                f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}::DOUBLE) AS mean, "
+                f"stddev_samp({c}::DOUBLE) AS stddev, min({c}::DOUBLE) AS min, max({c}::DOUBLE) AS max FROM tr"
+                for c in ["year"] + [o for _, o in _FEATURES]))
+
+_NUMS = ["pr_score", "pr_rank", "score", "year", "overall_rank"]
+CORRELATION_MATRIX = f"WITH {CLEANED} " + " UNION ALL ".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+    f"CASE WHEN isnan(corr({a}::DOUBLE, {b}::DOUBLE)) THEN NULL ELSE corr({a}::DOUBLE, {b}::DOUBLE) END "
+    f"AS correlation FROM cleaned" for a in _NUMS for b in _NUMS)
+
+ZSCORE_OUTLIERS = f"WITH {CLEANED}, st AS (SELECT year, " + ", ".join(
+    f"avg({c}) AS mu_{c}, stddev_samp({c}) AS sd_{c}" for c in ["pr_score", "pr_rank", "score"]) + \
+    " FROM cleaned GROUP BY year), z AS (" + " UNION ALL ".join(
+        f"SELECT c.row_id, '{c}' AS column_name, c.year, c.{c}::DOUBLE AS value, "
+        f"CASE WHEN st.sd_{c} > 0 THEN (c.{c} - st.mu_{c}) / st.sd_{c} END AS z "
+        f"FROM cleaned c JOIN st USING (year)" for c in ["pr_score", "pr_rank", "score"]) + \
+    ") SELECT row_id, column_name, year, value, z FROM z WHERE abs(z) > 3"
+
 FIRST_FEATURE_ROUNDED = (
     f"WITH r AS ({DISTINCT_ROWS}) SELECT row_id, {_round3('pr_score')} AS first_value FROM r "
     f"WHERE pr_score IS NOT NULL AND pr_rank IS NOT NULL AND score IS NOT NULL AND year IS NOT NULL "
@@ -395,4 +430,9 @@ BY_QUERY = {
     "assemble": ASSEMBLE,
     "standard_scale": STANDARD_SCALE,
     "first_feature_rounded": FIRST_FEATURE_ROUNDED,
+    "l2_normalize": L2_NORMALIZE,
+    "vector_to_text": VECTOR_TO_TEXT,
+    "describe": DESCRIBE,
+    "correlation_matrix": CORRELATION_MATRIX,
+    "zscore_outliers": ZSCORE_OUTLIERS,
 }
