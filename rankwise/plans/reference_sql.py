@@ -383,6 +383,34 @@ ZSCORE_OUTLIERS = f"WITH {CLEANED}, st AS (SELECT year, " + ", ".join(
         f"FROM cleaned c JOIN st USING (year)" for c in ["pr_score", "pr_rank", "score"]) + \
     ") SELECT row_id, column_name, year, value, z FROM z WHERE abs(z) > 3"
 
+RANK_SCORE_AGREEMENT = f"""
+WITH {CURRENT},
+k AS (SELECT year, score, overall_rank::DOUBLE AS orank FROM cur
+      WHERE {VALID_SCORE} AND overall_rank IS NOT NULL AND overall_rank <> -1),
+rk AS (SELECT year,
+         rank() OVER (PARTITION BY year ORDER BY score)
+           + (count(*) OVER (PARTITION BY year, score) - 1) / 2.0 AS r_score,
+         rank() OVER (PARTITION BY year ORDER BY orank)
+           + (count(*) OVER (PARTITION BY year, orank) - 1) / 2.0 AS r_rank
+       FROM k)
+SELECT year, count(*) AS n,
+       CASE WHEN isnan(corr(r_score, r_rank)) THEN NULL ELSE corr(r_score, r_rank) END AS spearman
+FROM rk GROUP BY year
+"""
+
+CLEANING_AUDIT = f"""
+WITH {CLEANED}
+SELECT (SELECT count(DISTINCT row_id) FROM ranking_rows) AS n_input, count(*) AS n_output,
+       count(*) FILTER (WHERE was_imputed) AS n_repaired,
+       sum(""" + " + ".join(
+    [f"(coalesce({c} IS NULL OR {_nan(c)} OR {c} = -1, true))::INT"
+     for c in ["institute_id_idx", "name_idx", "city_idx", "state_idx", "pr_score", "pr_rank"]]
+    + ["(NOT " + VALID_SCORE + ")::INT",
+       "(coalesce(year IS NULL OR year = -1, true))::INT",
+       "(coalesce(overall_rank IS NULL OR overall_rank = -1, true))::INT"]) + """)::BIGINT AS n_bad_cells
+FROM cleaned
+"""
+
 FIRST_FEATURE_ROUNDED = (
     f"WITH r AS ({DISTINCT_ROWS}) SELECT row_id, {_round3('pr_score')} AS first_value FROM r "
     f"WHERE pr_score IS NOT NULL AND pr_rank IS NOT NULL AND score IS NOT NULL AND year IS NOT NULL "
@@ -420,6 +448,8 @@ BY_QUERY = {
     "latest_revision_merge": LATEST_REVISION_MERGE,
     "top_ranked_per_year": TOP_RANKED_PER_YEAR,
     "rank_change_by_institute": RANK_CHANGE_BY_INSTITUTE,
+    "rank_score_agreement": RANK_SCORE_AGREEMENT,
+    "cleaning_audit": CLEANING_AUDIT,
     "institute_rank_history": INSTITUTE_RANK_HISTORY,
     "state_codes": STATE_CODES,
     "state_year_summary": STATE_YEAR_SUMMARY,
