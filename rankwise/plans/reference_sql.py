@@ -417,6 +417,69 @@ FIRST_FEATURE_ROUNDED = (
     f"AND overall_rank IS NOT NULL AND NOT {_nan('pr_score')} AND NOT {_nan('pr_rank')} "
     f"AND NOT {_nan('score')}")
 
+_NUMBER_OK = {
+    "decimal": r"(regexp_full_match({v}, '\s*') OR regexp_full_match({v}, '\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*')"
+               r" OR regexp_full_match({v}, '\s*NaN\s*'))",
+    "integer": r"(regexp_full_match({v}, '\s*') OR regexp_full_match({v}, '\s*[+-]?\d+\s*'))",
+}
+# Delivered CSV lines split by the line rules: quotes delimit, a doubled quote is
+# one quote, one trailing carriage return is dropped.
+PARSED_LINES = r"""
+b AS (SELECT *, regexp_replace(line, '\r$', '') AS body FROM ranking_csv_lines),
+p AS (SELECT *,
+        (length(body) - length(replace(body, '"', ''))) % 2 = 0 AS quotes_ok,
+        length(regexp_replace(body, '"[^"]*"', '', 'g'))
+          - length(replace(regexp_replace(body, '"[^"]*"', '', 'g'), ',', '')) + 1 AS n_fields,
+        list_transform(regexp_extract_all(body, '(?:^|,)((?:[^,"]|"[^"]*")*)', 1),
+          lambda f: CASE WHEN strpos(f, '"') = 0 THEN f
+                    ELSE replace(regexp_replace(f, '"((?:[^"]|"")*)"', '\1', 'g'), '""', '"') END)
+          AS vals,
+        CASE WHEN line_no = 1 THEN 'header' WHEN body = '' THEN 'empty' ELSE 'data' END AS kind
+      FROM b),
+c AS (SELECT *, CASE WHEN kind <> 'data' THEN NULL
+        WHEN NOT quotes_ok THEN 'unclosed_quote'
+        WHEN n_fields < 9 THEN 'too_few_fields'
+        WHEN n_fields > 9 THEN 'too_many_fields'
+        WHEN NOT (""" + " AND ".join(
+    [_NUMBER_OK["decimal"].format(v=f"vals[{i}]") for i in (5, 6, 7)]
+    + [_NUMBER_OK["integer"].format(v=f"vals[{i}]") for i in (8, 9)]) + """) THEN 'bad_number'
+        END AS reason
+      FROM p)
+"""
+
+QUARANTINE_MALFORMED_LINES = (f"WITH {PARSED_LINES} SELECT line_id, file_name, line_no, reason "
+                              "FROM c WHERE kind = 'data' AND reason IS NOT NULL")
+
+
+def _text(i: int) -> str:
+    return f"CASE WHEN vals[{i}] = '' THEN NULL ELSE vals[{i}] END"
+
+
+def _num(i: int, t: str) -> str:
+    return f"CASE WHEN trim(vals[{i}]) = '' THEN NULL ELSE TRY_CAST(trim(vals[{i}]) AS {t}) END"
+
+
+INGEST_RANKING_FILES = (
+    f"WITH {PARSED_LINES} SELECT line_id, file_name, line_no, {_text(1)} AS institute_id, "
+    f"{_text(2)} AS name, {_text(3)} AS city, {_text(4)} AS state, {_num(5, 'DOUBLE')} AS pr_score, "
+    f"{_num(6, 'DOUBLE')} AS pr_rank, {_num(7, 'DOUBLE')} AS score, {_num(8, 'INTEGER')} AS year, "
+    f"{_num(9, 'INTEGER')} AS overall_rank FROM c WHERE kind = 'data' AND reason IS NULL")
+
+FILE_INVENTORY = f"""
+WITH {PARSED_LINES}
+SELECT file_name,
+       coalesce(bool_or(starts_with(line, chr(65279))) FILTER (WHERE line_no = 1), false) AS has_bom,
+       coalesce(bool_or(array_to_string(list_transform(
+           string_split(regexp_replace(body, '^' || chr(65279), ''), ','), lambda x: trim(x)), ',')
+           = 'Institute ID,Name,City,State,PR Score,PR Rank,Score,Year,Rank')
+         FILTER (WHERE line_no = 1), false) AS header_ok,
+       count(*) AS n_lines,
+       count(*) FILTER (WHERE kind = 'empty') AS n_empty,
+       count(*) FILTER (WHERE kind = 'data' AND reason IS NULL) AS n_records,
+       count(*) FILTER (WHERE kind = 'data' AND reason IS NOT NULL) AS n_rejected
+FROM c GROUP BY file_name
+"""
+
 # Query name -> reference statement.
 BY_QUERY = {
     "yearly_score_summary": YEARLY_SCORE_SUMMARY,
@@ -455,6 +518,9 @@ BY_QUERY = {
     "state_year_summary": STATE_YEAR_SUMMARY,
     "duplicate_content_groups": DUPLICATE_CONTENT_GROUPS,
     "assemble_skip_invalid": ASSEMBLE_SKIP_INVALID,
+    "quarantine_malformed_lines": QUARANTINE_MALFORMED_LINES,
+    "ingest_ranking_files": INGEST_RANKING_FILES,
+    "file_inventory": FILE_INVENTORY,
     "minmax_scale": MINMAX_SCALE,
     "minmax_scale_train_only": MINMAX_SCALE_TRAIN_ONLY,
     "assemble": ASSEMBLE,

@@ -8,14 +8,14 @@ import duckdb
 import numpy as np
 import pytest
 
-from rankwise.plans import cleaning_jobs, model_jobs, profile_jobs
+from rankwise.plans import cleaning_jobs, file_jobs, model_jobs, profile_jobs
 from rankwise.plans.reference_sql import BY_QUERY
 
 TABLES = ["ranking_rows", "institutes", "states", "ranking_csv_lines"]
 
 
 def job(name):
-    for module in (cleaning_jobs, profile_jobs, model_jobs):
+    for module in (cleaning_jobs, profile_jobs, model_jobs, file_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
