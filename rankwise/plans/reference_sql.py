@@ -506,6 +506,8 @@ BY_QUERY = {
     "merge_repaired": CLEAN_RANKINGS,
     "donor_fill": DONOR_FILL,
     "preview": PREVIEW,
+    "csv_write_overwrite": CLEAN_RANKINGS,
+    "csv_write_new": CLEAN_RANKINGS,
     "train_test_split": TRAIN_TEST_SPLIT,
     "split_counts": SPLIT_COUNTS,
     "latest_revision_merge": LATEST_REVISION_MERGE,
