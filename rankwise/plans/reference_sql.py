@@ -480,6 +480,39 @@ SELECT file_name,
 FROM c GROUP BY file_name
 """
 
+_PCA = ["pr_score", "pr_rank", "score"]
+
+
+def _pca_shares(scope: str, group: str) -> str:
+    """Eigenvalue shares of the correlation matrix of the rounded, min-max scaled
+    PCA inputs: for correlations a, b, c and p = sqrt((a^2 + b^2 + c^2) / 3), the
+    eigenvalues are 1 + 2p cos(acos(abc / p^3) / 3 + 2 pi k / 3)."""
+    g = f"{group}, " if group else ""
+    join = f" USING ({group})" if group else " ON true"
+    stats = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in _PCA)
+    scaled = ", ".join(_round3(f"CASE WHEN st.hi_{c} = st.lo_{c} THEN 0.5 ELSE "
+                               f"(x.{c} - st.lo_{c}) / (st.hi_{c} - st.lo_{c}) END") + f" AS m_{c}"
+                       for c in _PCA)
+    return f"""
+st AS (SELECT {g}{stats} FROM {scope} {'GROUP BY ' + group if group else ''}),
+m AS (SELECT {('x.' + group + ', ') if group else ''}{scaled} FROM {scope} x JOIN st{join}),
+co AS (SELECT {g}count(*) AS n_rows, corr(m_pr_score, m_pr_rank) AS a, corr(m_pr_score, m_score) AS b,
+              corr(m_pr_rank, m_score) AS c FROM m {'GROUP BY ' + group if group else ''}),
+pp AS (SELECT *, sqrt((a * a + b * b + c * c) / 3) AS p FROM co),
+ev AS (SELECT *, [1 + 2 * p * cos(acos(greatest(-1.0, least(1.0, a * b * c / (p * p * p)))) / 3),
+                  1 + 2 * p * cos(acos(greatest(-1.0, least(1.0, a * b * c / (p * p * p)))) / 3 + 2 * pi() / 3),
+                  1 + 2 * p * cos(acos(greatest(-1.0, least(1.0, a * b * c / (p * p * p)))) / 3 + 4 * pi() / 3)]
+                 AS e FROM pp),
+srt AS (SELECT *, list_reverse(list_sort(e)) AS es FROM ev)"""
+
+
+PCA_EXPLAINED_VARIANCE = (f"WITH {CLEANED}, {_pca_shares('cleaned', '')} "
+                          "SELECT k AS component, es[k] / 3 AS share FROM srt, range(1, 4) t(k)")
+PCA_EXPLAINED_VARIANCE = PCA_EXPLAINED_VARIANCE.replace("SELECT k AS", "SELECT k::INT AS")
+
+PCA_BY_YEAR = (f"WITH {CLEANED}, {_pca_shares('cleaned', 'year')} "
+               "SELECT year, k::INT AS component, es[k] / 3 AS share, n_rows FROM srt, range(1, 4) t(k)")
+
 # Query name -> reference statement.
 BY_QUERY = {
     "yearly_score_summary": YEARLY_SCORE_SUMMARY,
@@ -533,4 +566,6 @@ BY_QUERY = {
     "describe": DESCRIBE,
     "correlation_matrix": CORRELATION_MATRIX,
     "zscore_outliers": ZSCORE_OUTLIERS,
+    "pca_explained_variance": PCA_EXPLAINED_VARIANCE,
+    "pca_by_year": PCA_BY_YEAR,
 }
