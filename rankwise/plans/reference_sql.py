@@ -568,4 +568,5 @@ BY_QUERY = {
     "zscore_outliers": ZSCORE_OUTLIERS,
     "pca_explained_variance": PCA_EXPLAINED_VARIANCE,
     "pca_by_year": PCA_BY_YEAR,
+    "incremental_load_rankings": DISTINCT_ROWS,
 }
