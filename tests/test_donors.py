@@ -97,3 +97,16 @@ def test_within_group_search(spark):
     # Without the group limit, row 3 (cosine 0.995) beats row 4 (0.994).
     out = nearest_donor(dirty, donors, cols=VECTOR_COLUMNS[:2]).collect()
     assert [(r.row_id, r.donor_id) for r in out] == [(1, 3)]
+
+
+def test_approximate_search_is_close(spark):
+    rng = np.random.default_rng(9)
+    vals = rng.uniform(0, 50, size=(330, len(NAMES)))
+    rows = [(i, *v) for i, v in enumerate(vals)]
+    d = pd.DataFrame(rows[:30], columns=["row_id", *NAMES])
+    c = pd.DataFrame(rows[30:], columns=["row_id", *NAMES])
+    want = brute_force(d, c)
+    got = nearest_donor(_frame(spark, rows[:30]), _frame(spark, rows[30:]), approximate=True).collect()
+    assert sorted(r.row_id for r in got) == sorted(want)
+    close = [r.similarity >= want[r.row_id][1] - 1e-3 for r in got]
+    assert sum(close) >= 0.95 * len(close)
