@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,16 +15,17 @@ def work_dir(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Checkpoints, hand-off files and job targets live below it, so they survive the
-    loss of any executor. The setting is read from the session and never invented
-    here: a cluster names a shared file system, and tests set a folder of their own.
+    loss of any executor. A cluster names a shared file system in the setting. Where it
+    is unset, a session on one machine gets a temporary folder; a cluster gets an error.
     """
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="rankwise-")
+        spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
