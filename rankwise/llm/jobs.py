@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.llm import credentials, mixing, token_files
+from rankwise.llm import (byte_network, credentials, language, mixing, pieces, quality_rules, samples,
+                          token_files, toxicity, vector_search)
 from rankwise.llm import near_duplicates as near
 from rankwise.session import reliable_checkpoint, run_path
 
@@ -48,3 +49,54 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     owned = F.size(F.filter("spans", lambda s: s.owners <= credentials.MOST_OWNERS)).cast("long")
     return found.select("doc_id", *counts, F.sha2(credentials.span_list(F.col("base")), 256).alias("base_sha256"),
                         credentials.span_list(F.col("spans")).alias("spans"), owned.alias("n_owner_specific"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from three of four hashed folds."""
+    docs = _documents(spark, data_dir)
+    held_out = samples.remainder("doc_id", 4) == 2
+    model = language.learn_languages(docs.where(~held_out))
+    return language.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality counts and whether the rules of its language and source keep it."""
+    return quality_rules.apply_quality_rules(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select("doc_id", (samples.remainder("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by a byte-level network, learned from four of five hashed folds."""
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    known = samples.labelled_texts(docs, labels, "quality", byte_network.SAMPLE_DOCS, folds=5)
+    return _verdicts(byte_network.score_quality(docs, byte_network.learn_quality(known)), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from four of five hashed folds."""
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    known = samples.labelled_texts(docs, labels, "toxic", toxicity.SAMPLE_DOCS, folds=5)
+    return _verdicts(toxicity.score_toxicity(docs, toxicity.learn_toxicity(known)), 0.5)
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The best SentencePiece segmentations of every document, and a check that they spell its text."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _documents(spark, data_dir).select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    encoded = pieces.encode_pieces(docs, path).drop("text")
+    return pieces.decode_pieces(encoded, path).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "piece_others",
+        (F.crc32("decoded") == F.col("text_crc32")).alias("round_trip"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        "vec_id", vector_search.whole_steps("embedding").alias("vector"))
+    return vector_search.top_products(rows, F.col("vec_id") % 50 == 0)

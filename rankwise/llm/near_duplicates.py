@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.llm import shingles
@@ -34,7 +34,16 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         flat, bounds = shingles.shingle_sets(batch.column("text"))
         sets = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat.view(np.int64)))
-        yield pa.record_batch([batch.column("doc_id"), sets], ["node", "shingles"])
+        marks = shingles.parity_marks(flat, bounds)
+        marks = pa.ListArray.from_arrays(
+            pa.array(np.arange(len(marks) + 1, dtype=np.int32) * shingles.MARK_WORDS), pa.array(marks.ravel()))
+        yield pa.record_batch([batch.column("doc_id"), sets, marks], ["node", "shingles", "marks"])
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of nodes that met in a band and are of similar size."""
+    close = 100 * F.least("size", "other_size") >= 75 * F.greatest("size", "other_size")
+    return met.where(close).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -49,6 +58,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _open_bands(members: DataFrame) -> DataFrame:
+    """The members of bands whose nodes are still in more than one component."""
+    bands = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("band"))
+    return members.join(bands, "band", "left_semi")
+
+
+def _may_match(size: Column, other_size: Column, marks: Column, other_marks: Column) -> Column:
+    """False only if the marks prove that two sets are less similar than 0.75.
+
+    Such sets differ in over a seventh of their summed sizes, and marks differ in no more
+    bits than the sets do in elements.
+    """
+    bits = [F.bit_count(F.element_at(marks, i + 1).bitwiseXOR(F.element_at(other_marks, i + 1)))
+            for i in range(shingles.MARK_WORDS)]
+    return 7 * sum(bits[1:], bits[0]) <= size + other_size
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that are linked by near-equal texts.
 
@@ -59,10 +86,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents with equal sets become one node. Nodes that share a band of their sketches
     are candidates. In place of all pairs of a band's nodes, each node is first compared
-    with the band's smallest node, then, where nodes are still apart, with another one
-    drawn for each band; only nodes that no link has joined by then are compared with all
-    others of their bands. Every pair left out is already in one group, so no link that
-    the bands show is lost. Full sets decide every link.
+    with the band's smallest node only. Nodes that no link has joined by then are compared
+    with the others of their bands, unless short bit marks of the two sets prove them too
+    different. Every other pair left out is already in one group, so no
+    link that the bands show is lost. Full sets decide every link.
 
     Null and empty texts have no shingles and are linked with nothing. Rows that repeat a
     doc_id with one text get one result each. Rows without a doc_id have a null
@@ -83,29 +110,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     asked = members.select("node").distinct()
     sets = reliable_checkpoint(
         docs.join(asked.hint("shuffle_hash"), docs.doc_id == asked.node, "left_semi")
-        .mapInArrow(_sets, "node long, shingles array<long>"))
-
-    links = None
-    groups = members.select("node", F.col("node").alias("component")).distinct()
-    for turn in ("smallest", "drawn", "all"):
-        apart = members.join(groups, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        if turn != "smallest":
-            open_bands = (apart.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d"))
-                          .where("c < d").select("band"))
-            apart = reliable_checkpoint(apart.join(open_bands, "band", "left_semi"))
-        order = F.struct("node") if turn == "smallest" else F.struct(F.xxhash64("band", "node"), "node")
-        others = apart if turn == "all" else apart.groupBy("band").agg(
-            *(F.min_by(c, order).alias(c) for c in ("node", "component", "size")))
-        others = others.select("band", F.col("node").alias("b"), F.col("component").alias("other"),
-                               F.col("size").alias("other_size"))
-        apart_now = F.col("component") < F.col("other") if turn == "all" else F.col("component") != F.col("other")
-        pairs = (apart.join(others, "band")
-                 .where(apart_now & (100 * F.least("size", "other_size") >= 75 * F.greatest("size", "other_size")))
-                 .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-        found = reliable_checkpoint(_confirmed(pairs, sets))
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        .mapInArrow(_sets, "node long, shingles array<long>, marks array<long>"))
+
+    # First each node with the smallest one of each band, then what is still apart.
+    first = members.groupBy("band").agg(F.min("node").alias("b"), F.min_by("size", "node").alias("other_size"))
+    links = _confirmed(_pairs(members.join(first, "band").where("node != b")), sets)
+    links = reliable_checkpoint(links)
+    groups = connected_components(links)
+    apart = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = reliable_checkpoint(_open_bands(apart).join(sets.select("node", "marks"), "node"))
+    others = apart.select("band", *(F.col(c).alias(n) for c, n in (
+        ("node", "b"), ("component", "other"), ("size", "other_size"), ("marks", "other_marks"))))
+    left = apart.join(others, "band").where((F.col("component") < F.col("other")) & _may_match(
+        *map(F.col, ("size", "other_size", "marks", "other_marks"))))
+    groups = connected_components(links.union(_confirmed(_pairs(left), sets)))
 
     named = equal.join(groups, "node", "left").select(
         F.col("low"), F.col("high"), F.coalesce("component", "node").alias("component_id"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from rankwise.llm.text import mix, utf8, windows, words
+from rankwise.llm.text import FOLDED, mix, utf8, windows, words
 
 WIDTH = 5
+#: 64-bit words in a set's marks.
+MARK_WORDS = 16
 _FREE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -17,7 +19,7 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Letters A-Z count as a-z. A text of one to four words has one shingle, its whole
     word sequence; a text without words has none.
     """
-    hashes, _, first = words(*utf8(column), fold=True)
+    hashes, _, first = words(*utf8(column), FOLDED)
     counts = np.diff(first)
     sizes = np.where(counts >= WIDTH, counts - WIDTH + 1, np.minimum(counts, 1))
     bounds = np.concatenate([[0], np.cumsum(sizes)])
@@ -82,3 +84,16 @@ def band_keys(sketch: np.ndarray, rows: int) -> np.ndarray:
     for i in range(rows):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, i])
     return keys.view(np.int64)
+
+
+def parity_marks(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """1,024 bits per set: each element flips the one that its hash names.
+
+    Equal elements flip equal bits, so the marks of two sets differ in no more bits than
+    there are elements in only one of them.
+    """
+    marks = np.zeros((len(bounds) - 1, MARK_WORDS), np.uint64)
+    rows = np.repeat(np.arange(len(marks)), np.diff(bounds))
+    place = mix(flat) >> np.uint64(54)
+    np.bitwise_xor.at(marks, (rows, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    return marks.view(np.int64)

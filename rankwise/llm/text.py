@@ -15,14 +15,25 @@ import pyarrow.compute as pc
 #: Texts are taken in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
 
-INSIDE = np.ones(256, bool)
-INSIDE[[0x20, *range(0x09, 0x0E)]] = False
-
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * INSIDE
-_FOLDED = _CODES.copy()
-_FOLDED[ord("A"):ord("Z") + 1] = _CODES[ord("a"):ord("z") + 1]
+
+
+def _codes(separators: Iterable[int], fold: bool) -> np.ndarray:
+    codes = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
+    if fold:
+        codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
+    codes[list(separators)] = 0
+    return codes
+
+
+#: Code of each byte; bytes of code 0 part words. Words proper, the same with A-Z as a-z,
+#: runs of letters (A-Z as a-z, all bytes beyond ASCII count), and lines.
+SPACE = (0x20, *range(0x09, 0x0E))
+WORDS = _codes(SPACE, fold=False)
+FOLDED = _codes(SPACE, fold=True)
+LETTERS = _codes((b for b in range(128) if not chr(b).isalpha()), fold=True)
+LINES = _codes((0x0A,), fold=False)
 _powers: dict[np.uint64, np.ndarray] = {}
 
 
@@ -62,12 +73,15 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return _powers[base]
 
 
-def words(raw: np.ndarray, at: np.ndarray, fold: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(raw: np.ndarray, at: np.ndarray, codes: np.ndarray = WORDS,
+          lead: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word, the byte it starts at, and the index of each text's first word.
 
-    ``fold`` treats A-Z as a-z. The last array has one more entry than there are texts.
+    ``codes`` says which bytes make up words. With ``lead`` the hashes cover only that many
+    leading bytes. The last array has one more entry than there are texts.
     """
-    inside = INSIDE[raw]
+    terms = codes[raw]
+    inside = terms != 0
     start = inside.copy()
     start[1:] &= ~inside[:-1]
     heads = at[:-1][at[:-1] < at[1:]]
@@ -76,10 +90,13 @@ def words(raw: np.ndarray, at: np.ndarray, fold: bool = False) -> tuple[np.ndarr
     first = np.searchsorted(starts, at)
     if not len(starts):
         return np.zeros(0, np.uint64), starts, first
-    terms = (_FOLDED if fold else _CODES)[raw]
     terms *= _power(_BASE, len(raw))[:len(raw)]
-    sums = np.add.reduceat(terms, starts) * _power(_INVERSE, len(raw))[starts]
-    return mix(sums), starts, first
+    if lead is None:
+        sums = np.add.reduceat(terms, starts)
+    else:
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+        sums = total[np.minimum(starts + lead, np.append(starts[1:], len(raw)))] - total[starts]
+    return mix(sums * _power(_INVERSE, len(raw))[starts]), starts, first
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:

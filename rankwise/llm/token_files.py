@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,13 @@ def word_encoder(path: str) -> WordCodes:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return WordCodes(r"[^\x20\x09-\x0D]+", lambda words: [
-        e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        codes = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return (np.fromiter(chain.from_iterable(codes), np.uint32), np.fromiter(map(len, codes), np.int64),
+                np.zeros(len(codes)))
+
+    return WordCodes(r"[^\x20\x09-\x0D]+", encode)
 
 
 def _schema(length: int, wide: bool) -> pa.Schema:
@@ -54,18 +60,18 @@ def _record_batch(ids: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
                            schema=schema)
 
 
-def _write(batches: Iterable[pa.RecordBatch], folder: str, encoder: Callable[[], Callable[[str], np.ndarray]],
+def _write(batches: Iterable[pa.RecordBatch], folder: str, encoder: Callable[[], WordCodes],
            end_id: int, length: int, wide: bool) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(folder)
-    name, schema, encode = f"tokens-{uuid.uuid4().hex}.arrow", _schema(length, wide), encoder()
+    name, schema, codes = f"tokens-{uuid.uuid4().hex}.arrow", _schema(length, wide), encoder()
     full, waiting, held, offset, writer = BATCH_ROWS * length, [], 0, 0, None
     for batch in slices(batches):
         if writer is None:
             sink = store.open_output_stream(f"{root}/{name}")
             writer = pa.ipc.new_file(sink, schema)
         sizes = []
-        for text in batch.column("text").to_pylist():
-            ids = np.append(encode(text or ""), np.uint32(end_id))
+        for words in codes.learn([t or "" for t in batch.column("text").to_pylist()]):
+            ids = np.append(codes.ids(codes.places(words)), np.uint32(end_id))
             sizes.append(len(ids))
             waiting.append(ids)
             held += len(ids)
@@ -87,12 +93,12 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, encoder: Callable[[],
         sink.close()
 
 
-def write_token_files(docs: DataFrame, folder: str, encoder: Callable[[], Callable[[str], np.ndarray]],
+def write_token_files(docs: DataFrame, folder: str, encoder: Callable[[], WordCodes],
                       end_id: int, length: int = LENGTH, wide: bool = False) -> DataFrame:
     """Encode documents in ascending doc_id order into files under ``folder``; return the index.
 
-    ``encoder`` makes, once in each task, a function from a text to its ids; ``end_id``
-    follows every document. Ids take 16 bits each, or 32 with ``wide``. The index has
+    ``encoder`` makes, once in each task, what encodes the texts' words; ``end_id`` follows
+    every document. Ids take 16 bits each, or 32 with ``wide``. The index has
     doc_id, file, offset (ids before the document in its file) and n_tokens. Null texts
     count as empty. Rows that repeat a doc_id stand side by side; those without one come
     first. An empty table gives an empty index and no files.

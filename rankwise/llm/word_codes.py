@@ -18,18 +18,21 @@ def gather(flat: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndar
 class WordCodes:
     """Encodes each distinct word once and joins the results.
 
-    ``pattern`` cuts a text into words that the tokenizer treats apart from each other;
-    ``encode`` maps a list of words to their lists of ids. At most about ``room`` words
-    are remembered, after which the memory starts afresh.
+    ``pattern`` cuts a text into words that the tokenizer treats apart from each other.
+    ``encode`` maps a list of words to all their ids in a row, the number of ids of each,
+    and one figure for each that callers may need. At most about ``room`` words are
+    remembered, after which the memory starts afresh.
     """
 
-    def __init__(self, pattern: str, encode: Callable[[list[str]], list[list[int]]], room: int = 600_000):
+    def __init__(self, pattern: str, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]],
+                 room: int = 600_000):
         self.cut, self.encode, self.room = re.compile(pattern).findall, encode, room
         self._clear()
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.begins, self.lengths, self.flat = (np.zeros(1 << 16, t) for t in (np.int64, np.int64, np.uint32))
+        self.begins, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+        self.flat, self.figures = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16)
         self.used = 0
 
     def _put(self, name: str, at: int, values: np.ndarray) -> None:
@@ -41,23 +44,29 @@ class WordCodes:
         have[at:at + len(values)] = values
 
     def _learn(self, words: list[str]) -> None:
-        codes = self.encode(words)
-        lengths = np.fromiter(map(len, codes), np.int64, len(codes))
-        ids = np.fromiter((i for c in codes for i in c), np.uint32, int(lengths.sum()))
+        ids, lengths, figures = self.encode(words)
         n = len(self.known)
         self._put("begins", n, self.used + np.cumsum(lengths) - lengths)
         self._put("lengths", n, lengths)
+        self._put("figures", n, figures)
         self._put("flat", self.used, ids)
         self.used += len(ids)
         self.known.update(zip(words, range(n, n + len(words))))
 
-    def __call__(self, text: str) -> np.ndarray:
-        """Ids of the text's words in order."""
-        words = self.cut(text)
+    def learn(self, texts: list[str]) -> list[list[str]]:
+        """The words of some texts, all of them encoded."""
+        found = [self.cut(t) for t in texts]
         if len(self.known) > self.room:
             self._clear()
-        fresh = set(words).difference(self.known)
+        fresh = set().union(*found).difference(self.known)
         if fresh:
             self._learn(sorted(fresh))
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        return gather(self.flat, self.begins[at], self.lengths[at])
+        return found
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where learned words stand in ``lengths`` and ``figures``."""
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def ids(self, places: np.ndarray) -> np.ndarray:
+        """The words' ids in order."""
+        return gather(self.flat, self.begins[places], self.lengths[places])
