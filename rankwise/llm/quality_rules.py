@@ -84,7 +84,7 @@ def adaptive_limits(rows: DataFrame) -> DataFrame:
         def limit(name: str) -> Column:
             low, middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5, 0.75))
             return F.greatest(high + 3 * (high - low), middle + SLACK[name]).alias(name)
-        return sketches.select(*keys, "n", F.struct(*map(limit, SLACK)).alias("limits"))
+        return sketches.where("n > 0").select(*keys, "n", F.struct(*map(limit, SLACK)).alias("limits"))
 
     def merged(sketches: DataFrame, keys: list[str]) -> DataFrame:
         return sketches.groupBy(*keys).agg(F.sum("n").alias("n"),

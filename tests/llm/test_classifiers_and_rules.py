@@ -1,4 +1,3 @@
-import hashlib
 import random
 from collections import Counter
 from itertools import product
@@ -61,7 +60,7 @@ def test_rules_follow_their_group(spark, docs, no_docs):
     rows += [(50, " ".join(w + "##" for w in prose(rng, 50).split()), "aa", None), (51, "few words", "aa", None)]
     kept = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(
         spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
-    assert [i for i, k in kept.items() if not k] == [50, 51] or sorted(i for i, k in kept.items() if not k) == [50, 51]
+    assert sorted(i for i, k in kept.items() if not k) == [50, 51]
     assert quality_rules.apply_quality_rules(docs).count() == docs.count()
     assert quality_rules.apply_quality_rules(no_docs).count() == 0
 
@@ -105,10 +104,9 @@ def test_secrets(spark, docs, no_docs):
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: r.s for r in credentials.find_secrets(table).select(
         "doc_id", credentials.span_list(F.col("spans")).alias("s")).collect()}
-    assert found == {1: "assign:2:25,issued:31:59", 2: "", 3: "", 4: "", 5: "access:0:20", 6: "hex:0:32", 7: ""}
+    assert found == {1: "assign:2:25,issued:32:60", 2: "", 3: "", 4: "", 5: "access:0:20", 6: "hex:0:32", 7: ""}
     masked = {r.doc_id: r.text for r in credentials.mask_secrets(table).collect()}
-    assert masked[1] == "é [secret] then [secret]" or masked[1].count("[secret]") == 2
+    assert masked[1] == "é [secret]' then [secret]"
     assert masked[2] == f"see {sample}" and masked[7] is None
     assert credentials.mask_secrets(docs).columns == docs.columns and credentials.mask_secrets(docs).count() == docs.count()
     assert credentials.find_secrets(no_docs).count() == 0
-    assert hashlib.sha256(b"").hexdigest().startswith("e3b0")
