@@ -19,8 +19,9 @@ from rankwise.spec import CSV_HEADER, RANKING_COLUMNS
 BOM = "﻿"
 N_FIELDS = 9
 # Commas followed by an even number of quotes lie outside quoted text.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'"((?:[^"]|"")*)"'
+# Possessive quantifiers keep the matcher from recursing, so fields may have any length.
+_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 _DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 _NAN = r"^\s*NaN\s*$"
 _INTEGER = r"^\s*[+-]?\d+\s*$"

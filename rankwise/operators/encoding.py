@@ -9,7 +9,6 @@ driver. Only one number per sorted partition reaches the driver side.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,7 +100,3 @@ def string_index_many(df: DataFrame, cols: list[str], key: str = KEY) -> DataFra
     """Encode several text columns with their own dictionaries, fitted together."""
     dictionaries = fit_dictionaries(df, cols, key)
     return apply_dictionaries(df, dictionaries, cols)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -19,8 +19,8 @@ FOREST_TREES = 20
 FOREST_DEPTH = 5
 FOREST_BINS = 190
 FOREST_SEED = 80
-# Fixed layout before a forest fit, so a seed gives the same trees every run.
-FOREST_PARTITIONS = 8
+# Rows of one task of a forest fit, and the least number of tasks.
+FOREST_TASK_ROWS, FOREST_TASKS = 50_000, 8
 
 
 def linear_regression(label: str = "label", features: str = "features") -> LinearRegression:
@@ -42,15 +42,18 @@ def fit_linear(train: DataFrame, label: str = "label", features: str = "features
     return linear_regression(label, features).fit(train)
 
 
-def stable_layout(df: DataFrame, key: str = KEY, partitions: int = FOREST_PARTITIONS) -> DataFrame:
+def stable_layout(df: DataFrame, key: str = KEY) -> DataFrame:
     """Hash-partition by key and sort within partitions: a seeded forest sees the
-    same rows in the same places on every run, whatever the input layout."""
+    same rows in the same places on every run, whatever the input layout. The number
+    of partitions follows from the number of rows alone."""
+    partitions = max(FOREST_TASKS, -(-df.count() // FOREST_TASK_ROWS))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def fit_forest(train: DataFrame, label: str = "label", features: str = "features",
-               key: str = KEY, **kw):
-    return forest_regression(label, features, **kw).fit(stable_layout(train, key))
+               key: str = KEY, laid_out: bool = False, **kw):
+    """Fit a forest that a seed repeats; ``laid_out`` rows come from ``stable_layout``."""
+    return forest_regression(label, features, **kw).fit(train if laid_out else stable_layout(train, key))
 
 
 def regression_pipeline(input_cols: list[str], model: str = "linear", label: str = "label",

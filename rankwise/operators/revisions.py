@@ -2,7 +2,7 @@
 
 The current row of an (institute_id, year) key has the highest revision, then
 the latest loaded_at, then the largest row_id. Picking it is a max over a struct
-ordered by those fields, a hash aggregate with a map-side partial step: it is
+ordered by those fields, an aggregate with a map-side partial step: it is
 associative, commutative and idempotent, so merging batches in any number, in any
 order, or twice gives the same table, and a hot key is reduced on every mapper
 before the shuffle.

@@ -37,15 +37,15 @@ def fill_missing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rows_with_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.rows_with_nulls(rankings(spark, base_dir))
+    return ops.rows_with_nulls(raw_rankings(spark, base_dir)).distinct()
 
 
 def dirty_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.dirty_rows(rankings(spark, base_dir))
+    return ops.dirty_rows(raw_rankings(spark, base_dir)).distinct()
 
 
 def invalid_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.invalid_cells(rankings(spark, base_dir))
+    return ops.invalid_cells(raw_rankings(spark, base_dir)).distinct()
 
 
 def clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def invalid_cell_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.invalid_cell_summary(rankings(spark, base_dir))
+    cells = ops.invalid_cells(raw_rankings(spark, base_dir), keep=("year",)).distinct()
+    return cells.groupBy("year", "column_name").agg(F.count("*").alias("n_invalid"))
 
 
 def string_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,8 +125,8 @@ def merge_repaired(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full cleaning job, with its audit and hand-off steps.
 
-    Profiles NULLs before and after, writes the cleaned table as one headed CSV
-    file (replacing earlier output) and a hand-off copy to a new path (failing if
+    Profiles NULLs before and after, writes the cleaned table as headed CSV files (one
+    for each task, replacing earlier output) and a hand-off copy to a new path (failing if
     it exists), and returns the cleaned table.
     """
     rows = rankings(spark, base_dir)
@@ -133,7 +134,7 @@ def clean_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_path(spark, "cleaned")
     ops.null_counts(raw_rankings(spark, base_dir)).write.parquet(f"{out}/null_counts_input")
     ops.null_counts(result.cleaned).write.parquet(f"{out}/null_counts_output")
-    write_csv(result.cleaned, f"{out}/current", mode="overwrite", single_file=True)
+    write_csv(result.cleaned, f"{out}/current", mode="overwrite")
     write_csv(result.cleaned, f"{out}/handoff", mode="errorifexists")
     return result.cleaned.select(*CLEAN_COLUMNS)
 
@@ -163,7 +164,13 @@ def donor_reuse_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` cleaned rows by row_id (a top-k, not a sample)."""
-    return cleaned_table(spark, base_dir).orderBy(KEY).limit(n)
+    encoded = encoded_rankings(rankings(spark, base_dir))
+    first = encoded.select(KEY).orderBy(KEY).limit(n)
+    last = first.agg(F.max(KEY)).first()[0]
+    shown = F.col(KEY) <= F.lit(last)
+    scope = encoded.where(~F.col("dirty") | shown)  # donors come from the whole table
+    repaired = fill_from_donors(scope, match_donors(scope))
+    return union_repaired(donor_rows(encoded.where(shown)), repaired).orderBy(KEY).limit(n)
 
 
 def imputation_holdout_error(spark: SparkSession, base_dir: str) -> DataFrame:

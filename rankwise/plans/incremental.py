@@ -1,15 +1,12 @@
 """Incremental, restartable loading of ranking rows into a target table.
 
 Rows are taken in loaded_at order in batches spanning ``months`` calendar months
-of loaded_at (six by default).
-Batch ``n`` is written to ``target/batch=n`` (replacing any partial earlier
-attempt), then the progress log gets a new snapshot naming ``n`` and its upper
-time bound. A restart reads the log and resumes after the last committed batch;
-a batch redone after a crash rewrites the same folder, so nothing is lost or
-doubled. Replayed copies share loaded_at with their original, so they always
-fall into one batch and are removed there; a row whose row_id is already in the
-target is skipped by an anti-join restricted to the batch's time window, which
-keeps that check proportional to the batch.
+of loaded_at (six by default). Batch ``n`` is written to ``target/batch=n`` (replacing
+any partial earlier attempt), then the progress log gets a new snapshot naming ``n`` and
+the newest loaded_at that was loaded. The next batch, or the next run, goes on from that
+time, that moment included, and skips rows whose row_id the target already holds from
+then on. So rows that arrive between two runs are loaded even if they fall into a span
+that was read before, and nothing is lost or doubled after a crash.
 """
 
 from __future__ import annotations
@@ -34,7 +31,7 @@ def batch_bounds(rows: DataFrame, months: int = 6) -> list[int]:
 
 
 def committed(spark: SparkSession, target: str) -> tuple[int, int | None]:
-    """(last committed batch number, its upper bound), or (0, None)."""
+    """(last committed batch number, newest loaded_at in it), or (0, None)."""
     log = store.read_current(spark, f"{target}/{PROGRESS}")
     if log is None:
         return 0, None
@@ -45,24 +42,25 @@ def committed(spark: SparkSession, target: str) -> tuple[int, int | None]:
 def load_incrementally(spark: SparkSession, rows: DataFrame, target: str,
                        max_batches: int | None = None) -> DataFrame:
     """Run (or resume) the load; stop after ``max_batches`` batches if given."""
-    bounds = batch_bounds(rows)
-    done, upper = committed(spark, target)
-    todo = [b for b in bounds if upper is None or b > upper]
-    if max_batches is not None:
-        todo = todo[:max_batches]
-    t = F.unix_micros("loaded_at")
-    lo = upper
-    for n, hi in enumerate(todo, start=done + 1):
-        window = (t <= F.lit(hi)) if lo is None else ((t > F.lit(lo)) & (t <= F.lit(hi)))
-        batch = rows.where(window).dropDuplicates(["row_id"])
-        if n > 1:
-            seen = (spark.read.parquet(target).where(F.col("batch") < n).where(window)
-                    .select("row_id"))
+    done, newest = committed(spark, target)
+
+    def since(df: DataFrame) -> DataFrame:
+        # A plain comparison with a literal reaches the parquet scan.
+        return df if newest is None else df.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(newest)))
+
+    for upper in batch_bounds(since(rows))[:max_batches]:
+        batch = since(rows).where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upper))).dropDuplicates(["row_id"])
+        if done:
+            seen = since(spark.read.parquet(target).where(F.col("batch") <= done)).select("row_id")
             batch = batch.join(seen, "row_id", "left_anti")
-        batch.write.mode("overwrite").parquet(f"{target}/batch={n}")
+        path = f"{target}/batch={done + 1}"
+        batch.write.mode("overwrite").parquet(path)
+        last = spark.read.schema(rows.schema).parquet(path).agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        if last is None:
+            continue  # every row was in the target; the next batch takes this number
+        done, newest = done + 1, last
         store.commit(spark, f"{target}/{PROGRESS}",
-                     spark.createDataFrame([(n, hi)], "batch int, upper_us bigint"))
-        lo = hi
+                     spark.createDataFrame([(done, newest)], "batch int, upper_us bigint"))
     return read_target(spark, target, rows.columns)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rankwise.operators import features as fx
 from rankwise.operators.models import (coefficients, fit_forest, fit_linear, load_pipeline,
-                                       regression_metrics, regression_pipeline, tree_summaries)
+                                       regression_metrics, regression_pipeline, stable_layout, tree_summaries)
 from rankwise.operators.pca import covariance_eigen_shares
 from rankwise.operators.split import fold_of, is_train, with_split
 from rankwise.plans.cleaning import clean
@@ -17,7 +17,7 @@ from rankwise.plans.modeling import (evaluate, evaluation_row, minmax_train_only
                                      pca_fit, pca_inputs, pca_project, scaled_features)
 from rankwise.session import reliable_checkpoint, run_path
 from rankwise.sources.csv_io import write_csv
-from rankwise.sources.tables import rankings
+from rankwise.sources.tables import rankings, raw_rankings
 from rankwise.spec import (FEATURE_COLUMNS, FEATURE_TERMS, KEY, LABEL, NUMBER_COLUMNS,
                            PCA_COLUMNS)
 
@@ -68,12 +68,12 @@ def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_split(cleaned_table(spark, base_dir)).select(KEY, "split")
+    """The split needs only the keys, and cleaning keeps every one of them."""
+    return with_split(raw_rankings(spark, base_dir).select(KEY).distinct())
 
 
 def split_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (with_split(cleaned_table(spark, base_dir)).groupBy("split")
-            .agg(F.count("*").alias("n_rows")))
+    return train_test_split(spark, base_dir).groupBy("split").agg(F.count("*").alias("n_rows"))
 
 
 def describe(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,12 +175,12 @@ def cross_validate_linear(spark: SparkSession, base_dir: str, folds: int = 5) ->
 
 def forest_settings_search(spark: SparkSession, base_dir: str) -> DataFrame:
     frame = _frame(spark, base_dir)
-    train = frame.where("is_train")
+    train = reliable_checkpoint(stable_layout(frame.where("is_train")))
     test = frame.where("NOT is_train")
     parts = []
     for bins in (32, 64, 190):
         for depth in (3, 5, 8):
-            model = fit_forest(train, max_bins=bins, max_depth=depth)
+            model = fit_forest(train, laid_out=True, max_bins=bins, max_depth=depth)
             m = regression_metrics(model.transform(test))
             parts.append(m.select(F.lit(bins).alias("max_bins"), F.lit(depth).alias("max_depth"),
                                   "rmse", "r2"))
@@ -322,7 +322,7 @@ def zscore_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = cleaned_table(spark, base_dir)
     st = cleaned.groupBy(LABEL).agg(*[F.avg(c).alias(f"mu_{c}") for c in PCA_COLUMNS],
                                     *[F.stddev_samp(c).alias(f"sd_{c}") for c in PCA_COLUMNS])
-    j = cleaned.join(st, LABEL)
+    j = cleaned.join(F.broadcast(st), LABEL)  # one row for each ranking year
     cells = F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"),
         F.when(F.col(f"sd_{c}") > 0, (F.col(c) - F.col(f"mu_{c}")) / F.col(f"sd_{c}")).alias("z"))

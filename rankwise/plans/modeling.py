@@ -50,22 +50,22 @@ def pca_inputs(cleaned: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Min-max scale (0.5 if constant), round half up to 3 places, then standardize
     perception score, perception rank and score: columns z_pr_score, z_pr_rank, z_score.
 
-    With ``by``, every statistic is taken within each group (a windowless
-    group-aggregate joined back on the group key).
+    With ``by``, every statistic is taken within each group and joined back on the group
+    key. Groups are few, such as ranking years: their statistics are broadcast.
     """
     if not by:
         scaled = minmax_scale(cleaned, PCA_COLUMNS, [f"m_{c}" for c in PCA_COLUMNS], digits=3)
         return standard_scale(scaled, [f"m_{c}" for c in PCA_COLUMNS], [f"z_{c}" for c in PCA_COLUMNS])
     mm = cleaned.groupBy(*by).agg(*[F.min(c).alias(f"lo_{c}") for c in PCA_COLUMNS],
                                  *[F.max(c).alias(f"hi_{c}") for c in PCA_COLUMNS])
-    scaled = cleaned.join(mm, by).withColumns({
+    scaled = cleaned.join(F.broadcast(mm), by).withColumns({
         f"m_{c}": round_half_up(
             F.when(F.col(f"hi_{c}") == F.col(f"lo_{c}"), F.lit(0.5))
             .otherwise((F.col(c) - F.col(f"lo_{c}")) / (F.col(f"hi_{c}") - F.col(f"lo_{c}"))), 3)
         for c in PCA_COLUMNS})
     st = scaled.groupBy(*by).agg(*[F.avg(f"m_{c}").alias(f"mu_{c}") for c in PCA_COLUMNS],
                                  *[F.stddev_samp(f"m_{c}").alias(f"sd_{c}") for c in PCA_COLUMNS])
-    out = scaled.join(st, by).withColumns({
+    out = scaled.join(F.broadcast(st), by).withColumns({
         f"z_{c}": F.when(F.coalesce(F.col(f"sd_{c}"), F.lit(0.0)) == 0, F.lit(0.0))
         .otherwise((F.col(f"m_{c}") - F.col(f"mu_{c}")) / F.col(f"sd_{c}"))
         for c in PCA_COLUMNS})

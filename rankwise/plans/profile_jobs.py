@@ -58,7 +58,8 @@ def state_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_revision(rankings(spark, base_dir))
+    """Copies of a row do not change its key's latest revision, so they are not removed first."""
+    return latest_revision(raw_rankings(spark, base_dir))
 
 
 def latest_revision_merge(spark: SparkSession, base_dir: str, batches: int = 2) -> DataFrame:
@@ -69,13 +70,14 @@ def latest_revision_merge(spark: SparkSession, base_dir: str, batches: int = 2)
     year of loaded_at); each merge commits a new target snapshot. The last batch is
     merged a second time to show the merge is idempotent.
     """
-    rows = rankings(spark, base_dir).withColumn("_load_year", F.year("loaded_at"))
-    years = [r[0] for r in rows.select("_load_year").distinct().orderBy("_load_year").collect()]
+    rows = raw_rankings(spark, base_dir)
+    years = [r[0] for r in rows.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
     size = max(1, -(-len(years) // batches))
     spans = [years[i:i + size] for i in range(0, len(years), size)]
     target = run_path(spark, "current-rankings")
     for span in spans + spans[-1:]:
-        batch = rows.where(F.col("_load_year").isin(span))
+        begin, end = (F.lit(f"{y}-01-01").cast("timestamp") for y in (span[0], span[-1] + 1))
+        batch = rows.where((F.col("loaded_at") >= begin) & (F.col("loaded_at") < end))
         store.commit(spark, target, merge_latest(store.read_current(spark, target), batch))
     return store.read_current(spark, target).select(*CURRENT_COLUMNS)
 
@@ -216,11 +218,11 @@ def orphan_institutes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_rows_report(spark: SparkSession, base_dir: str, min_days: int = 3) -> DataFrame:
-    rows = rankings(spark, base_dir)
+    rows = raw_rankings(spark, base_dir)
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("reported_at")
     return rows.where(delay_us >= F.lit(min_days * 86_400_000_000)).select(
         KEY, "institute_id", "year", "reported_at", "loaded_at",
-        (delay_us / F.lit(3_600_000_000.0)).alias("delay_hours"))
+        (delay_us / F.lit(3_600_000_000.0)).alias("delay_hours")).distinct()
 
 
 def incremental_load_rankings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,18 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from rankwise.functions import csv_line as P
 
-# The nine-column schema of a delivered ranking file.
-RANKING_CSV_SCHEMA = StructType([
-    StructField("institute_id", StringType()), StructField("name", StringType()),
-    StructField("city", StringType()), StructField("state", StringType()),
-    StructField("pr_score", DoubleType()), StructField("pr_rank", DoubleType()),
-    StructField("score", DoubleType()), StructField("year", IntegerType()),
-    StructField("overall_rank", IntegerType()),
-])
 LINE_KEYS = ["line_id", "file_name", "line_no"]
 
 

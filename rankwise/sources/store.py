@@ -16,6 +16,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, root, _ = _fs(spark, path)
+    return fs.exists(root)
+
+
 def list_versions(spark: SparkSession, path: str) -> list[int]:
     """Finished snapshot numbers under ``path``, ascending."""
     fs, root, jvm = _fs(spark, path)
@@ -44,11 +49,3 @@ def commit(spark: SparkSession, path: str, df: DataFrame) -> int:
     nxt = (versions[-1] + 1) if versions else 1
     df.write.mode("overwrite").parquet(f"{path}/v={nxt:06d}")
     return nxt
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    rows = spark.read.text(path).collect()
-    return "\n".join(r.value for r in rows)

@@ -23,9 +23,9 @@ def raw_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_rows(df: DataFrame, key: str = KEY) -> DataFrame:
     """Keep one row per key.
 
-    Replayed loads repeat whole rows, so any copy will do. This is a hash aggregate
-    on the key with a map-side partial step, so copies meet after one shuffle and a
-    hot key never lands in one task whole.
+    Replayed loads repeat whole rows, so any copy will do. Copies are dropped before and
+    after one shuffle on the key. Jobs that keep few rows or columns filter first and use
+    ``distinct`` on what is left.
     """
     return df.dropDuplicates([key])
 

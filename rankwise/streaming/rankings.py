@@ -20,9 +20,6 @@ from rankwise.sources import ranking_csv as rc
 from rankwise.sources import store
 from rankwise.spec import RANKING_COLUMNS
 
-# Replayed copies share row_id and loaded_at; arrival is in loaded_at order, so a
-# copy is never more than this far behind the newest row seen.
-REPLAY_DELAY = "1 hour"
 # Rows submitted more than this before the newest submission seen are late.
 LATE_ALLOWANCE = "7 days"
 
@@ -42,13 +39,6 @@ def _run(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _write_batch(path: str):
-    """foreachBatch sink: batch ``n`` always lands in ``path/batch=n`` (replaced)."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return sink
-
-
 def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -60,13 +50,20 @@ def ingest_rankings(spark: SparkSession, landing: str, target: str, checkpoint:
                     schema: StructType, max_files: int | None = 1) -> DataFrame:
     """Land arriving ranking rows into ``target``, dropping replayed copies.
 
-    Deduplication keys on (row_id, loaded_at) under a watermark on loaded_at, so
-    the state holds only the last hour of keys rather than every row ever seen.
+    Copies share row_id and loaded_at. Each micro-batch is compared with the rows that
+    earlier ones landed in its own range of loaded_at, so no row is too late to land and
+    no state grows with the history.
     """
-    rows = (_source(spark, landing, schema, max_files)
-            .withWatermark("loaded_at", REPLAY_DELAY)
-            .dropDuplicates(["row_id", "loaded_at"]))
-    _run(rows.writeStream.foreachBatch(_write_batch(target)), checkpoint)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        low, high = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        fresh = batch.dropDuplicates(["row_id"])
+        if low is not None and store.exists(spark, target):
+            landed = spark.read.parquet(target)
+            seen = landed.where((F.col("batch") < batch_id) & F.col("loaded_at").between(F.lit(low), F.lit(high)))
+            fresh = fresh.join(seen.select("row_id"), "row_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    _run(_source(spark, landing, schema, max_files).writeStream.foreachBatch(sink), checkpoint)
     return read_batches(spark, target).select(*schema.fieldNames())
 
 
@@ -100,7 +97,8 @@ def daily_quality(spark: SparkSession, landing: str, target: str, checkpoint: st
     dirty = any_true([is_invalid(c) for c in RANKING_COLUMNS])
     per_day = (rows.groupBy(F.window("reported_at", "1 day").alias("w"))
                .agg(F.count("*").alias("n_rows"), F.count_if(dirty).alias("n_dirty"))
-               .select(F.to_date(F.col("w.start")).alias("day"), "n_rows", "n_dirty"))
+               .select(F.date_from_unix_date((F.unix_seconds("w.start") / 86_400).cast("int")).alias("day"),
+                       "n_rows", "n_dirty"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         current = store.read_current(spark, target)
@@ -155,7 +153,8 @@ def clean_rankings(spark: SparkSession, landing: str, target: str, checkpoint: s
     The batch's rows, donors and repaired rows alike, land in
     ``target/rows/batch=<id>`` in the cleaned layout; indices are those of the
     dictionaries at the time of the batch. Each batch rereads the rows seen so far,
-    so its cost grows with the history.
+    so its cost grows with the history. Rows seen carry the id of their batch: a batch
+    replayed after a restart leaves out its own earlier rows and writes the same output.
     """
     from rankwise.operators.donors import nearest_donor
     from rankwise.operators.repair import donor_fill, donor_rows, encode_rankings
@@ -167,13 +166,17 @@ def clean_rankings(spark: SparkSession, landing: str, target: str, checkpoint: s
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         seen = store.read_current(spark, seen_path)
+        if seen is not None:
+            seen = seen.where(F.col("batch_id") != batch_id)
         fresh = batch.select(*cols).dropDuplicates([KEY])
         if seen is not None:
             fresh = fresh.join(seen.select(KEY), KEY, "left_anti")
         fresh = reliable_checkpoint(fresh)
-        everything = fresh if seen is None else seen.select(*cols).unionByName(fresh)
+        everything = fresh.withColumn("batch_id", F.lit(batch_id))
+        if seen is not None:
+            everything = seen.unionByName(everything)
         encoded = reliable_checkpoint(
-            encode_rankings(everything).join(fresh.select(KEY, F.lit(True).alias("_new")), KEY, "left")
+            encode_rankings(everything.select(*cols)).join(fresh.select(KEY, F.lit(True).alias("_new")), KEY, "left")
             .fillna({"_new": False}))
         donors = encoded.where(~F.col("dirty"))
         dirty_new = encoded.where(F.col("dirty") & F.col("_new"))

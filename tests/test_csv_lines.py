@@ -128,3 +128,12 @@ def test_file_reader_drops_malformed(spark, tmp_path):
     df = rc.read_ranking_files(spark, str(path))
     n_ok = sum(1 for line in LINES[1:] if reference_parse(line)[0] == "ok")
     assert df.count() == n_ok == len(df.collect()) == df.select("name").count()
+
+
+def test_fields_of_any_length(spark):
+    long_field = '1,"' + "x" * 1_000_000 + '",C,S,1,2,3,2020,4'
+    many_quotes = '1,"' + '""' * 20_000 + '",C,S,1,2,3,2020,4'
+    lines = spark.createDataFrame([(1, "f", 1, HEADER), (2, "f", 2, long_field), (3, "f", 3, many_quotes)],
+                                  "line_id long, file_name string, line_no int, line string")
+    names = {r.line_id: len(r.name) for r in rc.typed_records(rc.parsed_lines(lines)).collect()}
+    assert names == {2: 1_000_000, 3: 20_000}

@@ -41,6 +41,15 @@ def test_merge_is_order_free_and_idempotent(spark):
     assert key(one) == key(two) == key(latest_revision(rows))
 
 
+def test_incremental_load_takes_rows_that_arrive_within_a_loaded_span(spark):
+    rows = _rows(spark)
+    target = run_path(spark, "test-arrivals")
+    early = load_incrementally(spark, rows.where("row_id in (1, 2)"), target)
+    assert early.count() == 2
+    full = load_incrementally(spark, rows, target)
+    assert sorted(r.row_id for r in full.collect()) == [1, 2, 3, 4, 5]
+
+
 def test_incremental_load_resumes_without_duplicates(spark):
     rows = _rows(spark)
     target = run_path(spark, "test-incremental")
