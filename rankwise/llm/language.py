@@ -165,29 +165,36 @@ def label_words(texts: list[str | None], model: LanguageModel,
         yield (path[a:b], letters[a:b], chance[a:b]) if model.languages else (path[:0], letters[:0], chance[:0])
 
 
+def _named(texts: list[str | None], model: LanguageModel, switch: float) -> tuple[list[str], list[float], list[list[dict]]]:
+    """Each text's main language, its score, and the spans."""
+    names, scores, spans = [], [], []
+    for path, letters, chance in label_words(texts, model, switch):
+        if not len(path):
+            names.append("und")
+            scores.append(0.0)
+            spans.append([])
+            continue
+        share = np.bincount(path, letters, len(model.languages))
+        top = int(share.argmax())
+        names.append(model.languages[top])
+        scores.append(float(min(1.0, np.average(chance[:, top], weights=letters))))
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(path)) + 1])
+        spans.append([{"lang": model.languages[path[i]], "word": int(i)} for i in cuts])
+    return names, scores, spans
+
+
 def _identify(batches: Iterable[pa.RecordBatch], model: LanguageModel, switch: float) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("lang", pa.string()), ("word", pa.int64())]))
     for batch in slices(batches, limit=_SLICE):
-        names, scores, spans = [], [], []
-        for path, letters, chance in label_words(batch.column("text").to_pylist(), model, switch):
-            if not len(path):
-                names.append("und"), scores.append(0.0), spans.append([])
-                continue
-            share = np.bincount(path, letters, len(model.languages))
-            top = int(share.argmax())
-            names.append(model.languages[top])
-            scores.append(float(min(1.0, np.average(chance[:, top], weights=letters))))
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(path)) + 1])
-            spans.append([{"lang": model.languages[path[i]], "word": int(i)} for i in cuts])
-        rest = [c for c in batch.schema.names if c != "text"]
-        kind = pa.list_(pa.struct([("lang", pa.string()), ("word", pa.int64())]))
-        yield pa.record_batch([*(batch.column(c) for c in rest), pa.array(names, pa.string()),
-                               pa.array(scores, pa.float64()), pa.array(spans, kind)], [*rest, "lang_pred", "score", "spans"])
+        names, scores, spans = _named(batch.column("text").to_pylist(), model, switch)
+        yield pa.record_batch([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                               pa.array(spans, kind)], ["doc_id", "lang_pred", "score", "spans"])
 
 
 def _append_language(batches: Iterable[pa.RecordBatch], model: LanguageModel, switch: float) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, limit=_SLICE):
-        found = next(_identify([batch.select(["text"])], model, switch))
-        yield pa.record_batch([*batch.columns, found.column("lang_pred")], [*batch.schema.names, "__lang"])
+        names = _named(batch.column("text").to_pylist(), model, switch)[0]
+        yield pa.record_batch([*batch.columns, pa.array(names, pa.string())], [*batch.schema.names, "__lang"])
 
 
 def with_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITCH) -> DataFrame:
