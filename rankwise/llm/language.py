@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.llm.samples import bounded_sample
+from rankwise.llm.once import once
 from rankwise.llm.text import mix, slices
 
 #: Scores of letter runs are kept in this many hashed cells for each language.
@@ -40,7 +41,6 @@ class Words(NamedTuple):
     first: np.ndarray     # first word of each text, and the number of words
 
 
-@lru_cache(1)
 def _letters() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x32000)), bool, 0x32000)
 
@@ -50,7 +50,7 @@ def split_words(texts: list[str | None]) -> Words:
     lowered = [(t or "").lower() for t in texts]
     at = np.concatenate([[0], np.cumsum([len(t) for t in lowered])]).astype(np.int64)
     code = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
-    inside = _letters()[np.minimum(code, 0x31FFF)]
+    inside = once(_letters)[np.minimum(code, 0x31FFF)]
     new = inside.copy()
     new[1:] &= ~inside[:-1]
     heads = at[:-1][at[:-1] < at[1:]]

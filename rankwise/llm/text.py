@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rankwise.llm.once import once
+
 #: Texts are taken in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
 
@@ -34,7 +36,6 @@ WORDS = _codes(SPACE, fold=False)
 FOLDED = _codes(SPACE, fold=True)
 LETTERS = _codes((b for b in range(128) if not chr(b).isalpha()), fold=True)
 LINES = _codes((0x0A,), fold=False)
-_powers: dict[np.uint64, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -65,12 +66,17 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def _no_powers() -> dict[int, np.ndarray]:
+    return {}
+
+
 def _power(base: np.uint64, n: int) -> np.ndarray:
-    if len(_powers.get(base, ())) < n:
+    powers = once(_no_powers)
+    if len(powers.get(int(base), ())) < n:
         steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
         steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base]
+        powers[int(base)] = np.cumprod(steps)
+    return powers[int(base)]
 
 
 def words(raw: np.ndarray, at: np.ndarray, codes: np.ndarray = WORDS,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankwise.llm.once import once
 from rankwise.llm.text import slices
 from rankwise.llm.word_codes import WordCodes
 from rankwise.session import reliable_checkpoint
@@ -29,9 +30,12 @@ BATCH_ROWS = 256
 INDEX = "doc_id long, file string, offset long, n_tokens long"
 
 
-@lru_cache(2)
 def word_encoder(path: str) -> WordCodes:
-    """Encoder for a tokenizer file whose tokens never span white space."""
+    """Encoder for a tokenizer file whose tokens never span white space, one in each process."""
+    return once(_word_encoder, path)
+
+
+def _word_encoder(path: str) -> WordCodes:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
