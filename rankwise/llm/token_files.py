@@ -9,6 +9,7 @@ without gaps; an index says where each one lies.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -36,6 +37,7 @@ def word_encoder(path: str) -> WordCodes:
 
 
 def _word_encoder(path: str) -> WordCodes:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -74,8 +76,8 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, encoder: Callable[[],
             sink = store.open_output_stream(f"{root}/{name}")
             writer = pa.ipc.new_file(sink, schema)
         sizes = []
-        for words in codes.learn([t or "" for t in batch.column("text").to_pylist()]):
-            ids = np.append(codes.ids(codes.places(words)), np.uint32(end_id))
+        for _, places in codes.learn([t or "" for t in batch.column("text").to_pylist()]):
+            ids = np.append(codes.ids(places), np.uint32(end_id))
             sizes.append(len(ids))
             waiting.append(ids)
             held += len(ids)

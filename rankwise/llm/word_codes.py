@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
+from itertools import count, islice
 
 import numpy as np
 
@@ -30,7 +32,7 @@ class WordCodes:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = defaultdict(count().__next__)  # numbers new words itself
         self.begins, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.flat, self.figures = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16)
         self.used = 0
@@ -43,30 +45,29 @@ class WordCodes:
             setattr(self, name, have := grown)
         have[at:at + len(values)] = values
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], n: int) -> None:
         ids, lengths, figures = self.encode(words)
-        n = len(self.known)
         self._put("begins", n, self.used + np.cumsum(lengths) - lengths)
         self._put("lengths", n, lengths)
         self._put("figures", n, figures)
         self._put("flat", self.used, ids)
         self.used += len(ids)
-        self.known.update(zip(words, range(n, n + len(words))))
 
-    def learn(self, texts: list[str]) -> list[list[str]]:
-        """The words of some texts, all of them encoded."""
-        found = [self.cut(t) for t in texts]
+    def learn(self, texts: list[str]) -> list[tuple[list[str], np.ndarray]]:
+        """Each text's words, all of them encoded, and their places in ``lengths`` and ``figures``."""
         if len(self.known) > self.room:
             self._clear()
-        fresh = set().union(*found).difference(self.known)
-        if fresh:
-            self._learn(sorted(fresh))
+        before = len(self.known)
+        try:
+            found = [(words, np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
+                     for words in map(self.cut, texts)]
+            if len(self.known) > before:
+                self._learn(list(islice(self.known, before, None)), before)
+        except BaseException:
+            self._clear()  # words that have a number but no ids yet
+            raise
         return found
 
-    def places(self, words: list[str]) -> np.ndarray:
-        """Where learned words stand in ``lengths`` and ``figures``."""
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-
     def ids(self, places: np.ndarray) -> np.ndarray:
         """The words' ids in order."""
         return gather(self.flat, self.begins[places], self.lengths[places])
