@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,28 +67,38 @@ def _record_batch(ids: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
                            schema=schema)
 
 
-def _write(batches: Iterable[pa.RecordBatch], folder: str, encoder: Callable[[], WordCodes],
-           end_id: int, length: int, wide: bool) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterable[pa.RecordBatch], encoder: Callable[[], WordCodes], end_id: int, kind: type,
+            bounds: list[int]) -> Iterator[pa.RecordBatch]:
+    """Each document's ids as bytes, and the number of the doc_id range that it lies in."""
+    codes = encoder()
+    for batch in slices(batches):
+        ids = [np.append(codes.ids(places), np.uint32(end_id)).astype(kind).tobytes()
+               for _, places in codes.learn([t or "" for t in batch.column("text").to_pylist()])]
+        keys = pc.fill_null(batch.column("doc_id"), np.iinfo(np.int64).min).to_numpy()
+        part = np.maximum(np.searchsorted(bounds, keys, "right") - 1, 0)
+        yield pa.record_batch([pa.array(part.astype(np.int32)), batch.column("doc_id"), pa.array(ids, pa.binary())],
+                              ["part", "doc_id", "ids"])
+
+
+def _write(batches: Iterable[pa.RecordBatch], folder: str, length: int, wide: bool) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(folder)
-    name, schema, codes = f"tokens-{uuid.uuid4().hex}.arrow", _schema(length, wide), encoder()
+    name, schema = f"tokens-{uuid.uuid4().hex}.arrow", _schema(length, wide)
+    kind = schema.field("ids").type.value_type.to_pandas_dtype()
     full, waiting, held, offset, writer = BATCH_ROWS * length, [], 0, 0, None
-    for batch in slices(batches):
+    for batch in slices(batches, "ids"):
         if writer is None:
             sink = store.open_output_stream(f"{root}/{name}")
             writer = pa.ipc.new_file(sink, schema)
-        sizes = []
-        for _, places in codes.learn([t or "" for t in batch.column("text").to_pylist()]):
-            ids = np.append(codes.ids(places), np.uint32(end_id))
-            sizes.append(len(ids))
-            waiting.append(ids)
-            held += len(ids)
-            if held >= full:
-                ids = np.concatenate(waiting)
-                cut = held - held % full
-                for i in range(0, cut, full):
-                    writer.write_batch(_record_batch(ids[i:i + full], schema))
-                waiting, held = [ids[cut:].copy()], held - cut
-        sizes = np.array(sizes, np.int64)
+        found = [np.frombuffer(i.as_buffer(), kind) for i in batch.column("ids")]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        waiting += found
+        held += int(sizes.sum())
+        if held >= full:
+            ids = np.concatenate(waiting)
+            cut = held - held % full
+            for i in range(0, cut, full):
+                writer.write_batch(_record_batch(ids[i:i + full], schema))
+            waiting, held = [ids[cut:].copy()], held - cut
         begins = offset + np.cumsum(sizes) - sizes
         offset += int(sizes.sum())
         yield pa.record_batch([batch.column("doc_id"), pa.array([name] * len(sizes)), pa.array(begins),
@@ -109,14 +120,22 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Callable[[], WordCo
     count as empty. Rows that repeat a doc_id stand side by side; those without one come
     first. An empty table gives an empty index and no files.
 
+    Texts are encoded where they are read, and their ids are shuffled. Ranges of doc_id come
+    from a quantile sketch of that column alone; a sort would encode every text twice to
+    find them.
+
     ``folder`` is a URI that every executor reaches. A task that is tried again writes a
     new file; only files that the index names belong to the result.
     """
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy("doc_id")
-    return reliable_checkpoint(ordered.mapInArrow(
-        partial(_write, folder=folder, encoder=encoder, end_id=end_id, length=length, wide=wide), INDEX))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = rows.agg(F.percentile_approx("doc_id", [i / parts for i in range(parts)], 20 * parts)).first()[0] or []
+    encoded = rows.mapInArrow(partial(_encode, encoder=encoder, end_id=end_id, kind=np.uint32 if wide else np.uint16,
+                                      bounds=bounds), "part int, doc_id long, ids binary")
+    ordered = encoded.repartitionById(parts, "part").drop("part").sortWithinPartitions("doc_id")
+    return reliable_checkpoint(ordered.mapInArrow(partial(_write, folder=folder, length=length, wide=wide), INDEX))
 
 
 def _read(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
