@@ -22,6 +22,9 @@ CELLS = 1 << 14
 SAMPLE_DOCS = 2000
 #: What a change of language within a text costs, in units of log probability.
 SWITCH = 12.0
+#: A text whose words' labels have a lower mean probability is not recognised. On clean
+#: documents in four languages the mean was 0.34 for a text of one letter and mostly over 0.85.
+LEAST_SURE = 0.3
 #: First code points of the script ranges; a letter's script is the range it falls in.
 SCRIPTS = (0x0000, 0x0370, 0x0400, 0x0530, 0x0590, 0x0600, 0x0700, 0x0900, 0x0980, 0x0E00, 0x0E80, 0x10A0,
            0x1100, 0x1200, 0x1E00, 0x1F00, 0x2000, 0x3040, 0x30A0, 0x3100, 0x3400, 0xA000, 0xAC00, 0xD7B0)
@@ -148,8 +151,9 @@ def best_paths(scores: np.ndarray, first: np.ndarray, switch: float) -> np.ndarr
 
 
 def label_words(texts: list[str | None], model: LanguageModel,
-                switch: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text: each word's language, its letters, and its probability of each language."""
+                switch: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text: each word's language, its letters, its probability of each language, and
+    whether any language is written in its script."""
     found = split_words(texts)
     n = found.cells.shape[1]
     if len(found.starts) and model.languages:
@@ -161,44 +165,60 @@ def label_words(texts: list[str | None], model: LanguageModel,
         scores = chance = np.zeros((len(found.starts), len(model.languages)))
     letters = np.diff(np.append(found.starts, n))
     path = best_paths(scores, found.first if model.languages else np.zeros(1, np.int64), switch)
+    written = (model.scripts == 0).any(axis=1)[found.scripts]
     for a, b in zip(found.first, found.first[1:]):
-        yield (path[a:b], letters[a:b], chance[a:b]) if model.languages else (path[:0], letters[:0], chance[:0])
+        part = slice(a, b) if model.languages else slice(0)
+        yield path[part], letters[part], chance[part], written[part]
 
 
-def _named(texts: list[str | None], model: LanguageModel, switch: float) -> tuple[list[str], list[float], list[list[dict]]]:
-    """Each text's main language, its score, and the spans."""
-    names, scores, spans = [], [], []
-    for path, letters, chance in label_words(texts, model, switch):
+def _named(texts: list[str | None], model: LanguageModel,
+           switch: float) -> tuple[list[str], list[float], list[list[dict]], list[float]]:
+    """Each text's main language, its score, the spans, and how sure the words' labels are.
+
+    The last is the mean probability of each word's own label over the letters, so a mix of
+    known languages is as sure as its parts. It is 0 if most letters are in scripts of no language.
+    """
+    names, scores, spans, sure = [], [], [], []
+    for path, letters, chance, written in label_words(texts, model, switch):
         if not len(path):
             names.append("und")
             scores.append(0.0)
             spans.append([])
+            sure.append(0.0)
             continue
         share = np.bincount(path, letters, len(model.languages))
         top = int(share.argmax())
         names.append(model.languages[top])
         scores.append(float(min(1.0, np.average(chance[:, top], weights=letters))))
+        known = letters * written
+        sure.append(float(chance[np.arange(len(path)), path] @ known / known.sum())
+                    if 2 * known.sum() >= letters.sum() else 0.0)
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(path)) + 1])
         spans.append([{"lang": model.languages[path[i]], "word": int(i)} for i in cuts])
-    return names, scores, spans
+    return names, scores, spans, sure
 
 
 def _identify(batches: Iterable[pa.RecordBatch], model: LanguageModel, switch: float) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("lang", pa.string()), ("word", pa.int64())]))
     for batch in slices(batches, limit=_SLICE):
-        names, scores, spans = _named(batch.column("text").to_pylist(), model, switch)
+        names, scores, spans, _ = _named(batch.column("text").to_pylist(), model, switch)
         yield pa.record_batch([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
                                pa.array(spans, kind)], ["doc_id", "lang_pred", "score", "spans"])
 
 
 def _append_language(batches: Iterable[pa.RecordBatch], model: LanguageModel, switch: float) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, limit=_SLICE):
-        names = _named(batch.column("text").to_pylist(), model, switch)[0]
+        names, _, _, sure = _named(batch.column("text").to_pylist(), model, switch)
+        names = [name if s >= LEAST_SURE else "und" for name, s in zip(names, sure)]
         yield pa.record_batch([*batch.columns, pa.array(names, pa.string())], [*batch.schema.names, "__lang"])
 
 
 def with_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITCH) -> DataFrame:
-    """Add each text's main language to the rows of ``docs`` as ``__lang``."""
+    """Add each text's main language to the rows of ``docs`` as ``__lang``.
+
+    It is ``und`` where none is recognised: the text has no letter, most of it is in a script
+    that no learned language uses, or the labels of its words are less sure than LEAST_SURE.
+    """
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(partial(_append_language, model=model, switch=switch), f"{fields}, __lang string")
 
