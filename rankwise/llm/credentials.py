@@ -25,8 +25,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Tokens with an issuer's prefix, passwords in addresses, and private key blocks.
 _ISSUED = re.compile(r"\b(?:gh[opsu]_|glpat-|xox[abprs]-|sk-|AIza|eyJ)[A-Za-z0-9_.-]{16,}")
-_LOGIN = re.compile(r"(?<=://)[^\s:/@]{1,64}:[^\s:/@]{6,128}(?=@)")
-_KEY = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]{1,10000}")
+_LOGIN = re.compile(r"(?<=://)[^\s:/@]++:[^\s:/@]{6,}+(?=@)")
+#: A key goes from its BEGIN line to its END line, whatever headers, quotes or escaped line
+#: ends lie between. One that is cut off has its headers and all that may be key text.
+_KEY = re.compile(r"""-----BEGIN\x20([A-Z0-9\x20]*)PRIVATE\x20KEY-----
+    (?: [^-]*+ (?:-(?!----)[^-]*+)*+ -----END\x20\1PRIVATE\x20KEY-----
+      | (?:(?:\s|\\++[nr]|["'][\s+]*+["'])++ [A-Za-z][A-Za-z0-9-]*+: (?:[^\r\n\\]|\\++(?![nr]))*+)*+
+        (?:[A-Za-z0-9+/=\s\\]|["'][\s+]*+["'])++ )""", re.VERBOSE)
 #: A value seen with at most so many owners counts as specific to them.
 MOST_OWNERS = 2
 _SPAN = "struct<kind:int,start:int,end:int,value:long>"

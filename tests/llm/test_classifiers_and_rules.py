@@ -110,3 +110,16 @@ def test_secrets(spark, docs, no_docs):
     assert masked[2] == f"see {sample}" and masked[7] is None
     assert credentials.mask_secrets(docs).columns == docs.columns and credentials.mask_secrets(docs).count() == docs.count()
     assert credentials.find_secrets(no_docs).count() == 0
+
+
+def test_private_keys_and_logins_are_covered_whole():
+    # Keys and passwords made up for the test.
+    body = "\n".join(["MIIEabc+/123" * 5] * 400)
+    keys = [f"-----BEGIN {kind}PRIVATE KEY-----\n{head}{body}==\n-----END {kind}PRIVATE KEY-----" for kind, head in (
+        ("", ""), ("RSA ", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"), ("EC ", ""))]
+    keys += [k.replace("\n", end) for k in keys for end in ("\\n", "\\r\\n", "\\\\n", '\\n" +\n  "')]
+    for key in keys:
+        for text, end in ((f"a {key}, b", len(key)), (f"a {key[:20_000]}", 20_000), (f"a {key}{key}", len(key))):
+            assert [(s, e) for k, s, e, _ in credentials.find_candidates(text) if k == 5][0] == (2, 2 + end)
+    login = "u" * 100 + ":" + "p" * 500
+    assert [c[:3] for c in credentials.find_candidates(f"ftp://{login}@host")] == [(4, 6, 6 + len(login))]
