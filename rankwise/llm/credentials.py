@@ -32,8 +32,9 @@ _KEY = re.compile(r"""-----BEGIN\x20([A-Z0-9\x20]*)PRIVATE\x20KEY-----
     (?: [^-]*+ (?:-(?!----)[^-]*+)*+ -----END\x20\1PRIVATE\x20KEY-----
       | (?:(?:\s|\\++[nr]|["'][\s+]*+["'])++ [A-Za-z][A-Za-z0-9-]*+: (?:[^\r\n\\]|\\++(?![nr]))*+)*+
         (?:[A-Za-z0-9+/=\s\\]|["'][\s+]*+["'])++ )""", re.VERBOSE)
-#: A value seen with at most so many owners counts as specific to them.
-MOST_OWNERS = 2
+#: A value seen with at most so many owners, and in at most so many repositories, counts as
+#: specific to them. Beyond either it is a copied example, even if one owner has all copies.
+MOST_OWNERS, MOST_REPOSITORIES = 2, 10
 _SPAN = "struct<kind:int,start:int,end:int,value:long>"
 
 
@@ -65,6 +66,11 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*(batch.column(c) for c in rest), pa.array(found, kind)], [*rest, "found"])
 
 
+def owner_specific(span: Column) -> Column:
+    """Whether a span's value is rare enough to be someone's own."""
+    return (span.owners <= MOST_OWNERS) & (span.repositories <= MOST_REPOSITORIES)
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     names = F.array(*map(F.lit, KINDS))
@@ -77,10 +83,10 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 
     ``docs`` needs doc_id, text and the two columns that name a text's repository and its
     owner. ``base`` has the spans of the three fixed kinds. ``spans`` has these and the
-    other kinds' candidates whose value few owners share (fields: kind, start, end, value,
-    repositories, owners; ends exclusive, in code points). The distinct repositories and
-    owners of a value are counted over the whole corpus from its hash, so examples copied
-    from a manual, which many owners have, are told apart from live-looking credentials.
+    other kinds' candidates whose value is in few repositories of few owners (fields: kind,
+    start, end, value, repositories, owners; ends exclusive, in code points). The distinct
+    repositories and owners of a value are counted over the whole corpus from its hash, so
+    examples copied from a manual are told apart from live-looking credentials.
 
     Texts that are null, empty or without a candidate have empty lists. A null owner
     counts as no owner. Each input row gives one result, repeated rows too.
@@ -95,8 +101,8 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners"))
     counted = seen.select("row", "span", F.col("span.value").alias("value")).join(spread, "value")
     span = F.struct("span.start", "span.kind", "span.end", "value", "repositories", "owners")
-    listed = (counted.where((F.col("span.kind") < BASE) | (F.col("owners") <= MOST_OWNERS))
-              .groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans")))
+    listed = (counted.select("row", span.alias("span")).where((F.col("span.kind") < BASE) | owner_specific(F.col("span")))
+              .groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans")))
     nothing = F.array().cast(listed.schema["spans"].dataType)
     return (scanned.join(listed, "row", "left")
             .select("doc_id", "text_hash", F.filter("found", lambda s: s.kind < BASE).alias("base"),

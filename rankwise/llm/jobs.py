@@ -46,7 +46,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = credentials.find_secrets(_documents(spark, data_dir))
     counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
               for k, name in enumerate(credentials.KINDS[:credentials.BASE])]
-    owned = F.size(F.filter("spans", lambda s: s.owners <= credentials.MOST_OWNERS)).cast("long")
+    owned = F.size(F.filter("spans", credentials.owner_specific)).cast("long")
     return found.select("doc_id", *counts, F.sha2(credentials.span_list(F.col("base")), 256).alias("base_sha256"),
                         credentials.span_list(F.col("spans")).alias("spans"), owned.alias("n_owner_specific"))
 

@@ -123,3 +123,12 @@ def test_private_keys_and_logins_are_covered_whole():
             assert [(s, e) for k, s, e, _ in credentials.find_candidates(text) if k == 5][0] == (2, 2 + end)
     login = "u" * 100 + ":" + "p" * 500
     assert [c[:3] for c in credentials.find_candidates(f"ftp://{login}@host")] == [(4, 6, 6 + len(login))]
+
+
+def test_examples_copied_within_one_source_are_no_secrets(spark):
+    # Tokens made up for the test.
+    example, live, fixed = "ghp_" + "EXAM" * 6, "ghp_" + "a1B2" * 6, "0123456789abcdef"
+    rows = [(i, f"{example} {fixed}" + (f" {live}" if i < 3 else ""), "a") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    masked = {r.doc_id: r.text for r in credentials.mask_secrets(table).collect()}
+    assert masked == {i: f"{example} [secret]" + (" [secret]" if i < 3 else "") for i in range(40)}
