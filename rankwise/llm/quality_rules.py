@@ -18,9 +18,11 @@ _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITAL = np.isin(np.arange(256), list(range(ord("A"), ord("Z") + 1)))
 #: Counts code points: bytes that continue a character and white space count 0.
 _CHARACTER = (WORDS != 0) & ((np.arange(256) & 0xC0) != 0x80)
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
-#: Shares that mark poor text when high, and how far each may always exceed its median.
-SLACK = {"word_length": 2.0, "symbols": 0.05, "capitals": 0.25, "repeats": 0.3, "dup_lines": 0.3}
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
+#: Shares that mark poor text when high, and how far each may always exceed its median. The
+#: base rule removes repeats over 0.3, so half of that leaves the group a say. One repeated
+#: line in five is common in short clean texts.
+SLACK = {"word_length": 2.0, "symbols": 0.05, "capitals": 0.25, "repeats": 0.15, "dup_lines": 0.2}
 #: A group with fewer documents takes its language's thresholds, a small language those of all.
 LEAST_DOCS = 200
 
@@ -54,7 +56,7 @@ def count_features(column: pa.Array) -> list[np.ndarray]:
     again = (np.diff(lines[pairs]) == 0) & (np.diff(line_owner[pairs]) == 0)
     dup_lines = np.bincount(line_owner[pairs[1:]][again], minlength=len(texts))
     return [np.diff(first), _share_of(_CHARACTER, raw, at), _share_of(_SYMBOL, raw, at), dup_lines, repeats,
-            _share_of(_CAPITAL, raw, at)]
+            _share_of(_CAPITAL, raw, at), np.bincount(line_owner, minlength=len(texts))]
 
 
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +72,7 @@ def _shares() -> dict[str, Column]:
 
     return {"word_length": per("word_chars", "n_words"), "symbols": per("n_symbols", "word_chars"),
             "capitals": per("n_capitals", "word_chars"), "repeats": per("n_repeat_words", "n_words"),
-            "dup_lines": per("n_dup_lines", "n_words")}
+            "dup_lines": per("n_dup_lines", "n_lines")}
 
 
 def adaptive_limits(rows: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def test_quality_counts(texts):
         covered = {i + k for i, r in enumerate(runs) if often[r] > 1 for k in range(8)}
         lines = [x for x in (text or "").split("\n") if x.encode().split()]
         assert got.tolist() == [len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""),
-                                len(lines) - len(set(lines)), len(covered), sum("A" <= c <= "Z" for c in text or "")]
+                                len(lines) - len(set(lines)), len(covered), sum("A" <= c <= "Z" for c in text or ""),
+                                len(lines)]
 
 
 def test_rules_follow_their_group(spark, docs, no_docs):
@@ -65,6 +66,16 @@ def test_rules_follow_their_group(spark, docs, no_docs):
     assert quality_rules.apply_quality_rules(no_docs).count() == 0
 
 
+def test_rules_reject_what_repeats_more_than_its_group(spark):
+    rng = random.Random(16)
+    rows = [(i, "\n".join(prose(rng, 6) for _ in range(10)), "aa", "s") for i in range(50)]
+    lines, run = [prose(rng, 6) for _ in range(6)], prose(rng, 8)
+    rows += [(50, "\n".join(lines + [lines[0], lines[2], lines[4], lines[0]]), "aa", "s"),
+             (51, f"{run} {prose(rng, 40)} {run} {prose(rng, 8)}", "aa", "s")]
+    found = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.where("not kept and not base_failed").collect()} == {50, 51}
+
+
 def test_byte_network_learns_and_covers_whole_texts(docs, spark):
     rng = random.Random(7)
     rows = [(i, prose(rng, 150) if i % 2 else prose(rng, 150).upper(), i % 2) for i in range(120)]
