@@ -23,8 +23,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 #: base rule removes repeats over 0.3, so half of that leaves the group a say. One repeated
 #: line in five is common in short clean texts.
 SLACK = {"word_length": 2.0, "symbols": 0.05, "capitals": 0.25, "repeats": 0.15, "dup_lines": 0.2}
-#: A group with fewer documents takes its language's thresholds, a small language those of all.
-LEAST_DOCS = 200
+#: A group of so many documents has as much say in its limits as its language, a larger one
+#: more; likewise a language against all documents.
+EVEN_DOCS = 200
 
 
 def _share_of(table: np.ndarray, raw: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -81,6 +82,8 @@ def adaptive_limits(rows: DataFrame) -> DataFrame:
     Sketches of the groups are merged into those of the languages and of all documents.
     The limit is the upper quartile plus three times the distance between the quartiles,
     but at least the median plus the share's slack, so even groups reject no near-normal text.
+    Small groups say little about themselves, so limits are means of a group's own and its
+    language's, weighted by the group's size, and so are a language's with those of all.
     """
     def limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
         def limit(name: str) -> Column:
@@ -92,14 +95,17 @@ def adaptive_limits(rows: DataFrame) -> DataFrame:
         return sketches.groupBy(*keys).agg(F.sum("n").alias("n"),
                                            *(F.kll_merge_agg_double(s).alias(s) for s in SLACK))
 
+    def blended(own: str, broader: str) -> Column:
+        weight = F.col("n") / (F.col("n") + EVEN_DOCS)
+        return F.struct(*((weight * F.col(f"{own}.{s}") + (1 - weight) * F.col(f"{broader}.{s}")).alias(s) for s in SLACK))
+
     groups = reliable_checkpoint(rows.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(share).alias(name) for name, share in _shares().items())))
     langs = merged(groups, ["lang"])
     everything = limits(merged(langs, []), []).select(F.col("limits").alias("of_all"))
-    by_lang = limits(langs, ["lang"]).select("lang", F.when(F.col("n") >= LEAST_DOCS, F.col("limits")).alias("of_lang"))
-    own = limits(groups, ["lang", "source"]).withColumn("limits", F.when(F.col("n") >= LEAST_DOCS, F.col("limits")))
-    return (join_lookup(own, reliable_checkpoint(by_lang), ["lang"]).join(F.broadcast(everything), how="left")
-            .select("lang", "source", F.coalesce("limits", "of_lang", "of_all").alias("limits")))
+    by_lang = limits(langs, ["lang"]).join(F.broadcast(everything)).select("lang", blended("limits", "of_all").alias("of_lang"))
+    return (join_lookup(limits(groups, ["lang", "source"]), reliable_checkpoint(by_lang), ["lang"])
+            .select("lang", "source", blended("limits", "of_lang").alias("limits")))
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:

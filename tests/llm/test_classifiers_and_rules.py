@@ -76,6 +76,17 @@ def test_rules_reject_what_repeats_more_than_its_group(spark):
     assert {r.doc_id for r in found.where("not kept and not base_failed").collect()} == {50, 51}
 
 
+def test_limits_change_gradually_with_the_size_of_a_group(spark):
+    def limit(n):
+        rows = spark.range(20_000 + n).selectExpr(
+            "'aa' lang", "if(id < 20000, 'hot', 'small') source", "100L n_words", "if(id < 20000, 500L, 1200L) word_chars",
+            "0L n_symbols", "0L n_dup_lines", "0L n_repeat_words", "0L n_capitals", "10L n_lines")
+        return quality_rules.adaptive_limits(rows).where("source = 'small'").first().limits.word_length
+
+    few, below, above, many = map(limit, (10, 199, 200, 1800))
+    assert 7 < few < below < above < many < 14 and above - below < 0.1
+
+
 def test_byte_network_learns_and_covers_whole_texts(docs, spark):
     rng = random.Random(7)
     rows = [(i, prose(rng, 150) if i % 2 else prose(rng, 150).upper(), i % 2) for i in range(120)]
