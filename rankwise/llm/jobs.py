@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.llm import (byte_network, credentials, language, mixing, pieces, quality_rules, samples,
+from rankwise.llm import (byte_network, byte_pairs, credentials, language, mixing, pieces, quality_rules, samples,
                           token_files, toxicity, vector_search)
 from rankwise.llm import near_duplicates as near
 from rankwise.session import reliable_checkpoint, run_path
@@ -35,9 +35,9 @@ def token_file_digest(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Encode all documents into token files, read them back and digest each document's ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     folder = run_path(spark, "tokens")
-    index = token_files.write_token_files(_documents(spark, data_dir), folder, partial(token_files.word_encoder, path),
+    index = token_files.write_token_files(_documents(spark, data_dir), folder, partial(token_files.word_tokenizer, path),
                                           end_id=1)
-    rows = token_files.with_starts(token_files.read_token_files(index, folder), index)
+    rows = token_files.read_token_files(token_files.with_starts(index), folder)
     return rows.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "file", "offset")
 
 
@@ -95,6 +95,16 @@ def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         (F.crc32("decoded") == F.col("text_crc32")).alias("round_trip"))
 
 
+def byte_pair_digest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document by byte pairs, decode its ids again, and digest both."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_pairs.encode_bytes(_documents(spark, data_dir).select("doc_id", "text"), path).drop("text")
+    ids = F.array_join(F.col("byte_ids").cast("array<string>"), ",")
+    return byte_pairs.decode_bytes(encoded, path).select(
+        "doc_id", F.size("byte_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth embedding with all others."""
     rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from rankwise.llm.once import once
 
 #: Texts are taken in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -29,9 +29,10 @@ def _codes(separators: Iterable[int], fold: bool) -> np.ndarray:
     return codes
 
 
-#: Code of each byte; bytes of code 0 part words. Words proper, the same with A-Z as a-z,
+#: Code of each byte; bytes of code 0 part words. All bytes, words proper, the same with A-Z as a-z,
 #: runs of letters (A-Z as a-z, all bytes beyond ASCII count), and lines.
 SPACE = (0x20, *range(0x09, 0x0E))
+BYTES = _codes((), fold=False)
 WORDS = _codes(SPACE, fold=False)
 FOLDED = _codes(SPACE, fold=True)
 LETTERS = _codes((b for b in range(128) if not chr(b).isalpha()), fold=True)
@@ -79,6 +80,12 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return powers[int(base)]
 
 
+def run_hashes(terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One hash for each run of bytes, given the bytes' codes, which this changes, and the runs' starts."""
+    terms *= _power(_BASE, len(terms))[:len(terms)]
+    return mix(np.add.reduceat(terms, starts) * _power(_INVERSE, len(terms))[starts])
+
+
 def words(raw: np.ndarray, at: np.ndarray, codes: np.ndarray = WORDS,
           lead: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word, the byte it starts at, and the index of each text's first word.
@@ -96,12 +103,11 @@ def words(raw: np.ndarray, at: np.ndarray, codes: np.ndarray = WORDS,
     first = np.searchsorted(starts, at)
     if not len(starts):
         return np.zeros(0, np.uint64), starts, first
-    terms *= _power(_BASE, len(raw))[:len(raw)]
     if lead is None:
-        sums = np.add.reduceat(terms, starts)
-    else:
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
-        sums = total[np.minimum(starts + lead, np.append(starts[1:], len(raw)))] - total[starts]
+        return run_hashes(terms, starts), starts, first
+    terms *= _power(_BASE, len(raw))[:len(raw)]
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+    sums = total[np.minimum(starts + lead, np.append(starts[1:], len(raw)))] - total[starts]
     return mix(sums * _power(_INVERSE, len(raw))[starts]), starts, first
 
 

@@ -22,9 +22,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankwise.llm.code_memory import CodeMemory
 from rankwise.llm.once import once
-from rankwise.llm.text import slices
-from rankwise.llm.word_codes import WordCodes
+from rankwise.llm.text import slices, utf8, words
 from rankwise.session import reliable_checkpoint
 
 LENGTH = 2048
@@ -32,23 +32,37 @@ BATCH_ROWS = 256
 INDEX = "doc_id long, file string, offset long, n_tokens long"
 
 
-def word_encoder(path: str) -> WordCodes:
-    """Encoder for a tokenizer file whose tokens never span white space, one in each process."""
-    return once(_word_encoder, path)
+class WordTokenizer:
+    """Ids of whole texts by a tokenizer file whose tokens never span white space."""
 
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        from tokenizers import Tokenizer
 
-def _word_encoder(path: str) -> WordCodes:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-    from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        self.memory = CodeMemory(self._encode)
 
-    tokenizer = Tokenizer.from_file(path)
+    def _encode(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        codes = [e.ids for e in self.tokenizer.encode_batch_fast([w.rstrip().decode() for w in found],
+                                                                 add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(codes), np.int32), np.fromiter(map(len, codes), np.int64, len(codes))
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        codes = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return (np.fromiter(chain.from_iterable(codes), np.uint32), np.fromiter(map(len, codes), np.int64),
-                np.zeros(len(codes)))
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts in a row, and where each text's ids start; nulls have none."""
+        raw, at = utf8(column)
+        hashes, starts, first = words(raw, at)
+        if not len(starts):
+            return np.zeros(0, np.int32), np.zeros(len(at), np.int64)
+        ends = np.append(starts[1:], len(raw))
+        last = first[1:][first[1:] > first[:-1]] - 1  # a text's last word ends with the text
+        ends[last] = at[1:][first[1:] > first[:-1]]
+        begins, lengths = self.memory.find(raw.tobytes(), starts, ends, hashes)
+        return self.memory.codes(begins, lengths), np.concatenate([[0], np.cumsum(lengths)])[first]
 
-    return WordCodes(r"[^\x20\x09-\x0D]+", encode)
+
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, loaded once in each process."""
+    return once(WordTokenizer, path)
 
 
 def _schema(length: int, wide: bool) -> pa.Schema:
@@ -67,13 +81,16 @@ def _record_batch(ids: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
                            schema=schema)
 
 
-def _encode(batches: Iterable[pa.RecordBatch], encoder: Callable[[], WordCodes], end_id: int, kind: type,
+def _encode(batches: Iterable[pa.RecordBatch], encoder: Callable[[], WordTokenizer], end_id: int, kind: type,
             bounds: list[int]) -> Iterator[pa.RecordBatch]:
     """Each document's ids as bytes, and the number of the doc_id range that it lies in."""
-    codes = encoder()
+    tokenizer = encoder()
+    width = np.dtype(kind).itemsize
     for batch in slices(batches):
-        ids = [np.append(codes.ids(places), np.uint32(end_id)).astype(kind).tobytes()
-               for _, places in codes.learn([t or "" for t in batch.column("text").to_pylist()])]
+        found, at = tokenizer.encode(batch.column("text"))
+        data = np.insert(found.astype(kind), at[1:], end_id).tobytes()
+        ends = ((at + np.arange(len(at))) * width).tolist()
+        ids = [data[s:e] for s, e in zip(ends, ends[1:])]
         keys = pc.fill_null(batch.column("doc_id"), np.iinfo(np.int64).min).to_numpy()
         part = np.maximum(np.searchsorted(bounds, keys, "right") - 1, 0)
         yield pa.record_batch([pa.array(part.astype(np.int32)), batch.column("doc_id"), pa.array(ids, pa.binary())],
@@ -110,11 +127,11 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, length: int, wide: bo
         sink.close()
 
 
-def write_token_files(docs: DataFrame, folder: str, encoder: Callable[[], WordCodes],
+def write_token_files(docs: DataFrame, folder: str, encoder: Callable[[], WordTokenizer],
                       end_id: int, length: int = LENGTH, wide: bool = False) -> DataFrame:
     """Encode documents in ascending doc_id order into files under ``folder``; return the index.
 
-    ``encoder`` makes, once in each task, what encodes the texts' words; ``end_id`` follows
+    ``encoder`` makes, once in each task, what encodes texts; ``end_id`` follows
     every document. Ids take 16 bits each, or 32 with ``wide``. The index has
     doc_id, file, offset (ids before the document in its file) and n_tokens. Null texts
     count as empty. Rows that repeat a doc_id stand side by side; those without one come
@@ -163,14 +180,21 @@ def _read(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 
 
 def read_token_files(index: DataFrame, folder: str) -> DataFrame:
-    """Add each indexed document's ids, read from the files, as little-endian 32-bit integers."""
-    return index.select("doc_id", "file", "offset", "n_tokens").mapInArrow(
-        partial(_read, folder=folder), f"{INDEX}, ids binary")
+    """Add each indexed document's ids, read from the files, as little-endian 32-bit integers.
+
+    Other columns of the index stay.
+    """
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in index.schema)
+    return index.mapInArrow(partial(_read, folder=folder), f"{fields}, ids binary")
 
 
-def with_starts(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``start``: the ids of all documents before this one, over all files in order."""
+def with_starts(index: DataFrame) -> DataFrame:
+    """Add ``start``: the ids of all documents before this one, over all files in order.
+
+    Only the index is read. It has one row for each document and one file for each range of
+    ids, so what is sorted in one task are the files' names and sizes.
+    """
     files = index.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("n"))
     order = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
-    return rows.join(files, "file").withColumn("start", F.col("before") + F.col("offset")).drop("before")
+    return index.join(F.broadcast(files), "file").withColumn("start", F.col("before") + F.col("offset")).drop("before")
