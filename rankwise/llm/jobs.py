@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.llm import (byte_network, byte_pairs, credentials, language, mixing, pieces, quality_rules, samples,
-                          token_files, toxicity, vector_search)
+from rankwise.llm import (byte_network, byte_pairs, credentials, language, lexical_search, mixing, pieces,
+                          quality_rules, samples, token_files, toxicity, vector_search)
 from rankwise.llm import near_duplicates as near
 from rankwise.session import reliable_checkpoint, run_path
 
@@ -110,3 +110,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
         "vec_id", vector_search.whole_steps("embedding").alias("vector"))
     return vector_search.top_products(rows, F.col("vec_id") % 50 == 0)
+
+
+def lexical_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return lexical_search.search_documents(_documents(spark, data_dir), items, k=50)

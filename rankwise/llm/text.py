@@ -30,13 +30,14 @@ def _codes(separators: Iterable[int], fold: bool) -> np.ndarray:
 
 
 #: Code of each byte; bytes of code 0 part words. All bytes, words proper, the same with A-Z as a-z,
-#: runs of letters (A-Z as a-z, all bytes beyond ASCII count), and lines.
+#: runs of letters (A-Z as a-z, all bytes beyond ASCII count), lines, and runs of letters and digits.
 SPACE = (0x20, *range(0x09, 0x0E))
 BYTES = _codes((), fold=False)
 WORDS = _codes(SPACE, fold=False)
 FOLDED = _codes(SPACE, fold=True)
 LETTERS = _codes((b for b in range(128) if not chr(b).isalpha()), fold=True)
 LINES = _codes((0x0A,), fold=False)
+TERMS = _codes((b for b in range(128) if not chr(b).isalnum()), fold=True)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
