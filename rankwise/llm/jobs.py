@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.llm import (byte_network, byte_pairs, credentials, language, lexical_search, mixing, pieces,
-                          quality_rules, samples, token_files, toxicity, vector_search)
+                          quality_rules, samples, token_alignment, token_files, toxicity, vector_search)
 from rankwise.llm import near_duplicates as near
 from rankwise.session import reliable_checkpoint, run_path
 
@@ -105,6 +105,17 @@ def byte_pair_digest(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_alignment_digest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers' tokens in every document and rate the links by how many documents share them."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    counts = token_alignment.link_counts(docs, *paths)
+    digest = F.when(F.col("token_groups") == "", "").otherwise(F.sha2("token_groups", 256))
+    aligned = token_alignment.align_tokens(docs, *paths, counts).withColumn("groups_sha256", digest)
+    return token_alignment.with_rare_links(aligned.drop("text", "token_groups"), counts)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth embedding with all others."""
     rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
