@@ -110,10 +110,9 @@ def token_alignment_digest(spark: SparkSession, data_dir: str, tokenizer_dir: st
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    counts = token_alignment.link_counts(docs, *paths)
     digest = F.when(F.col("token_groups") == "", "").otherwise(F.sha2("token_groups", 256))
-    aligned = token_alignment.align_tokens(docs, *paths, counts).withColumn("groups_sha256", digest)
-    return token_alignment.with_rare_links(aligned.drop("text", "token_groups"), counts)
+    aligned = token_alignment.align_tokens(docs, *paths).withColumn("groups_sha256", digest)
+    return token_alignment.rate_links(aligned.drop("text", "token_groups"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,9 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, count, islice
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,14 +25,14 @@ from rankwise.llm.byte_pairs import ByteTokenizer
 from rankwise.llm.once import once
 from rankwise.llm.text import slices
 from rankwise.llm.word_codes import gather
-from rankwise.session import reliable_checkpoint
+from rankwise.session import reliable_checkpoint, run_path
 
 #: A pair of ids is one number, the first id times this plus the second.
 PAIR = 1 << 20
-#: A pair that makes up more than one in so many of all links is looked up in memory, the others by a join.
-COMMON_PAIRS = 1 << 20
-#: Distinct words that a process remembers, and distinct pairs that it counts before passing them on.
-ROOM_WORDS, ROOM_PAIRS = 500_000, 1 << 21
+#: Counts of pairs that make up more than one in so many of all links are sent to every executor.
+COMMON_PAIRS = 1 << 18
+#: Distinct words that a process remembers, and new words that are encoded as one text.
+ROOM_WORDS, WORDS_AT_ONCE = 700_000, 50
 
 # White space, a carriage return, which may end a token, and all else.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -69,24 +67,24 @@ def byte_ends(begins: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.n
 
 
 class Side:
-    """One tokenizer's tokens of some words in a row: ids, word, and the bytes they cover."""
+    """One tokenizer's tokens of some words in a row: ids, words, and the bytes they cover."""
 
-    def __init__(self, ids: list, sizes: list, begins: np.ndarray, ends: np.ndarray, table: ByteTokenizer | PieceSpans):
-        self.ids = np.fromiter(ids, np.int64, len(begins))
-        self.word = np.repeat(np.arange(len(sizes)), sizes)
-        self.lengths = table.lengths[self.ids]
-        self.table, self.ends = table, byte_ends(begins, ends, self.lengths)
-
-    def spells(self, raw: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
-        """Whether the tokens' bytes, joined, are each word's own."""
+    def __init__(self, ids: np.ndarray, begins: np.ndarray, ends: np.ndarray, table: ByteTokenizer | PieceSpans,
+                 raw: np.ndarray, word_ends: np.ndarray):
+        self.ids, self.lengths = ids, table.lengths[ids]
+        self.ends = byte_ends(begins, ends, self.lengths)
         starts = self.ends - self.lengths
-        good = starts == np.concatenate([[0], self.ends[:-1]])
+        self.word = np.minimum(np.searchsorted(word_ends, starts, "right"), len(word_ends) - 1)
+        # The joined bytes must be each word's own.
+        first = np.diff(self.word, prepend=-1) != 0
+        good = starts == np.where(first, np.concatenate([[0], word_ends])[self.word], np.concatenate([[0], self.ends[:-1]]))
         at = np.repeat(starts - np.cumsum(self.lengths) + self.lengths, self.lengths) + np.arange(self.lengths.sum())
-        same = raw[np.clip(at, 0, len(raw) - 1)] == gather(self.table.flat, self.table.begins[self.ids], self.lengths)
-        good &= np.bincount(np.repeat(np.arange(len(good)), self.lengths)[~same], minlength=len(good)) == 0
+        same = raw[np.clip(at, 0, len(raw) - 1)] == gather(table.flat, table.begins[ids], self.lengths)
+        good[np.repeat(np.arange(len(good)), self.lengths)[~same]] = False
         last = np.zeros(len(word_ends), np.int64)
-        last[self.word] = self.ends  # a word's last token stays
-        return (np.bincount(self.word[~good], minlength=len(last)) == 0) & (last == word_ends)
+        last[self.word] = self.ends  # that of the last token stays
+        self.spelled = last == word_ends
+        self.spelled[self.word[~good]] = False
 
     def keep(self, words: np.ndarray) -> None:
         held = words[self.word]
@@ -97,67 +95,65 @@ class Side:
 class Aligner:
     """Aligns words, each distinct one once.
 
-    For each word it holds its groups as text, and the number of tokens of both sides, of
-    groups, of links, of links that are the most common one of their first id, the summed
-    counts of its links, and the number of links that ``rates`` doesn't list. ``rates`` has
-    sorted pairs, their counts and whether a pair is the most common one of its first id.
+    For each word it holds its groups as text, its links, and the number of tokens of both
+    sides, of groups and of links.
     """
 
-    def __init__(self, byte_path: str, piece_path: str, name: str = ""):
+    def __init__(self, byte_path: str, piece_path: str):
         self.first, self.second = ByteTokenizer(byte_path, special=False), PieceSpans(piece_path)
         self.cut = re.compile(_WORD if self.second.within_words else r"(?s).+").findall
-        self.rates = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[str, int] = defaultdict(count().__next__)  # numbers new words itself
         self.groups: list[str | None] = []
         self.unspelled: set[int] = set()
-        self.figures, self.begins = np.zeros((1024, 7), np.int64), np.zeros(1024, np.int64)
+        self.figures, self.begins = np.zeros((1024, 4), np.int32), np.zeros(1024, np.int64)
         self.links, self.used = np.zeros(1024, np.int64), 0
 
-    def learn(self, words: list[str]) -> None:
-        raw = np.frombuffer("".join(words).encode(), np.uint8)
+    def _encode(self, words: list[str]) -> tuple[Side, Side]:
+        """Both sides' tokens. Many words make up one text, which ends where white space would join the next word's."""
+        breaks = [i + 1 for i, w in enumerate(words)
+                  if i % WORDS_AT_ONCE == WORDS_AT_ONCE - 1 or w[-1] == "▁" or w[-1].isspace()]
+        texts = ["".join(words[s:e]) for s, e in zip([0, *breaks], [*breaks, len(words)]) if s < e]
+        raw = np.frombuffer("".join(texts).encode(), np.uint8)
         char_at = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
-        chars = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        word_ends = char_at[chars]
-        found = self.first.tokenizer.encode_batch(words, add_special_tokens=False)
-        sizes = [len(e.ids) for e in found]
-        spans = np.array(list(chain.from_iterable(e.offsets for e in found)), np.int64).reshape(-1, 2)
-        spans += np.repeat(np.concatenate([[0], chars[:-1]]), sizes)[:, None]
-        a = Side(chain.from_iterable(e.ids for e in found), sizes, *char_at[spans].T, self.first)
-        found = [p.pieces for p in self.second.processor.encode(words, return_type="proto", num_threads=1)]
-        sizes = [len(p) for p in found]
-        spans = np.array([(x.id, x.begin, x.end) for p in found for x in p], np.int64).reshape(-1, 3)
-        spans[:, 1:] += np.repeat(np.concatenate([[0], word_ends[:-1]]), sizes)[:, None]
-        b = Side(spans[:, 0], sizes, spans[:, 1], spans[:, 2], self.second)
-        good = a.spells(raw, word_ends) & b.spells(raw, word_ends)
+        word_ends = char_at[np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))]
+        chars = np.cumsum([0, *map(len, texts)])
+
+        found = self.first.tokenizer.encode_batch(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int64)
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in found)), np.int64).reshape(-1, 2)
+        spans += np.repeat(chars[:-1], [len(e) for e in found])[:, None]
+        a = Side(ids, *char_at[spans].T, self.first, raw, word_ends)
+        found = [p.pieces for p in self.second.processor.encode(texts, return_type="proto", num_threads=1)]
+        spans = np.array([v for p in found for x in p for v in (x.id, x.end)], np.int64).reshape(-1, 2)
+        ends = spans[:, 1] + np.repeat(char_at[chars[:-1]], [len(p) for p in found])  # each begins where the last one ends
+        return a, Side(spans[:, 0], np.concatenate([[0], ends[:-1]]), ends, self.second, raw, word_ends)
+
+    def learn(self, words: list[str]) -> None:
+        a, b = self._encode(words)
+        good = a.spelled & b.spelled
         a.keep(good)
         b.keep(good)
-
         n, at = len(words), len(self.groups)
         cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)
         low = np.searchsorted(b.ends, a.ends - a.lengths, "right")
         linked = np.searchsorted(b.ends - b.lengths, a.ends) - low
         pairs = np.repeat(a.ids, linked) * PAIR + gather(b.ids, low, linked)
-        owner = np.repeat(a.word, linked)
-        listed, counts, best = self.rates
-        spot = np.minimum(np.searchsorted(listed, pairs), max(0, len(listed) - 1))
-        held = listed[spot] == pairs if len(listed) else np.zeros(len(pairs), bool)
-        figures = np.stack([np.bincount(w, minlength=n) for w in (
-            a.word, b.word, np.searchsorted(word_ends, cuts), owner, owner[held][best[spot[held]]], owner, owner[~held])], 1)
-        figures[:, 5] = np.bincount(owner[held], counts[spot[held]], n) if len(listed) else 0
-
+        cut_word = a.word[np.searchsorted(a.ends, cuts)]
+        figures = np.stack([np.bincount(w, minlength=n) for w in (a.word, b.word, cut_word, np.repeat(a.word, linked))], 1)
         self.groups += self._written(a, b, cuts, figures[:, 2], good)
+        self.unspelled.update((at + np.flatnonzero(~good)).tolist())
+
         while at + n > len(self.begins):
             self.figures, self.begins = np.concatenate([self.figures] * 2), np.concatenate([self.begins] * 2)
         self.figures[at:at + n] = figures
-        self.begins[at:at + n] = self.used + np.cumsum(figures[:, 6]) - figures[:, 6]
-        rest = pairs[~held]
-        while self.used + len(rest) > len(self.links):
+        self.begins[at:at + n] = self.used + np.cumsum(figures[:, 3]) - figures[:, 3]
+        while self.used + len(pairs) > len(self.links):
             self.links = np.concatenate([self.links] * 2)
-        self.links[self.used:self.used + len(rest)] = rest
-        self.used += len(rest)
+        self.links[self.used:self.used + len(pairs)] = pairs
+        self.used += len(pairs)
 
     @staticmethod
     def _written(a: Side, b: Side, cuts: np.ndarray, n_groups: np.ndarray, good: np.ndarray) -> list[str | None]:
@@ -181,110 +177,65 @@ class Aligner:
         except BaseException:
             self.clear()  # words that have a number but no groups yet
             raise
-        self.unspelled.update(i for i in range(before, len(self.groups)) if self.groups[i] is None)
         return [w if self.unspelled.isdisjoint(w) else [] for w in found]
 
-    def open_links(self, places: np.ndarray) -> np.ndarray:
-        """The links of some words, in order, that ``rates`` doesn't list."""
-        return gather(self.links, self.begins[places], self.figures[places, 6])
-
-
-def _flat(words: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All word numbers in a row, and where each text's words start."""
-    return (np.fromiter(chain.from_iterable(words), np.int64),
-            np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))]))
-
-
-def _summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(pairs, kind="stable")
-    pairs, counts = pairs[order], counts[order]
-    first = np.flatnonzero(np.diff(pairs, prepend=-1))
-    return pairs[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
-def _count(batches: Iterable[pa.RecordBatch], byte_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
-    """Pairs with the number of documents that link them, summed up as far as memory allows."""
-    aligner, kept, new = once(Aligner, byte_path, piece_path), (np.zeros(0, np.int64),) * 2, []
-
-    def batch(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+    def word_links(self, places: np.ndarray) -> np.ndarray:
+        """The links of some words, in order."""
+        return gather(self.links, self.begins[places], self.figures[places, 3].astype(np.int64))
 
-    for part in slices(batches):
-        places, at = _flat([w for w in aligner.words(part.column("text").to_pylist()) if w])
-        links = aligner.open_links(places)
-        ends = np.concatenate([[0], np.cumsum(aligner.figures[places, 6])])[at]
-        links += np.repeat(np.arange(len(at) - 1), np.diff(ends)) << 40  # a slice has far fewer texts than 2 ** 23
-        links.sort()
-        links = links[np.diff(links, prepend=-1) != 0] & ((1 << 40) - 1)
-        new.append(_summed(links, np.ones(len(links), np.int64)))
-        if sum(len(p) for p, _ in new) > ROOM_PAIRS:
-            kept, new = _summed(*map(np.concatenate, zip(kept, *new))), []
-            if len(kept[0]) > ROOM_PAIRS:
-                yield batch(*kept)
-                kept = (np.zeros(0, np.int64),) * 2
-    yield batch(*_summed(*map(np.concatenate, zip(kept, *new))))
 
+ALIGNED = {"token_groups": "string", "n_a": "long", "n_b": "long", "n_groups": "long", "links": "array<long>"}
 
-def link_counts(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
-    """How many of all documents (text) link each pair of ids: pair, n, best.
 
-    ``pair`` is the first id times ``PAIR`` plus the second; ``best`` says whether no other
-    pair of the same first id has a higher count. Repeated rows count as documents of their own.
-    """
-    counts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
-        partial(_count, byte_path=byte_path, piece_path=piece_path), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    # A first id has as many pairs as the second vocabulary has tokens, at most.
-    highest = F.max("n").over(Window.partitionBy((F.col("pair") / PAIR).cast("int")))
-    return reliable_checkpoint(counts.withColumn("best", F.col("n") == highest))
-
-
-def _align(batches: Iterable[pa.RecordBatch], byte_path: str, piece_path: str, rates: Broadcast,
-           name: str) -> Iterator[pa.RecordBatch]:
-    aligner = once(Aligner, byte_path, piece_path, name)
-    if not len(aligner.rates[0]):
-        aligner.rates = rates.value
+def _align(batches: Iterable[pa.RecordBatch], byte_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
+    aligner = once(Aligner, byte_path, piece_path)
     for batch in slices(batches):
         words = aligner.words(batch.column("text").to_pylist())
-        places, at = _flat(words)
-        sums = np.concatenate([np.zeros((1, 7), np.int64), np.cumsum(aligner.figures[places], axis=0)])[at]
-        columns = [pa.array(c) for c in np.diff(sums, axis=0)[:, :6].T]
-        rare = pa.ListArray.from_arrays(pa.array(sums[:, 6].astype(np.int32)), pa.array(aligner.open_links(places)))
+        places = np.fromiter(chain.from_iterable(words), np.int64)
+        at = np.cumsum([0, *map(len, words)])
+        sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(aligner.figures[places], axis=0, dtype=np.int64)])[at]
+        links = pa.ListArray.from_arrays(pa.array(sums[:, 3].astype(np.int32)), pa.array(aligner.word_links(places)))
         groups = pa.array([";".join(map(aligner.groups.__getitem__, w)) for w in words], pa.string())
-        yield pa.record_batch([*batch.columns, groups, *columns, rare], [*batch.schema.names, *ALIGNED])
-
-
-ALIGNED = ["token_groups", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "rare_links"]
+        counts = [pa.array(c) for c in np.diff(sums[:, :3], axis=0).T]
+        yield pa.record_batch([*batch.columns, groups, *counts, links], [*batch.schema.names, *ALIGNED])
 
 
-def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, counts: DataFrame) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """Align the tokens of a byte-level BPE file (a) and a SentencePiece BPE model (b) in every text.
 
     Both encode the text with a space before it; strings of special tokens count as plain
     text. A group is the shortest stretch that starts and ends with tokens of both sides. Two
     tokens are linked if they share a byte. Adds ``token_groups`` ("a1,a2|b1;a3|b2"), the
-    numbers of tokens, groups and links, and, over the links in ``counts`` (see
-    ``link_counts``) that are common, ``n_best`` and ``count_sum``. The other links are listed
-    in ``rare_links``; ``with_rare_links`` adds them up.
+    numbers of tokens and groups, and ``links``, each the first id times ``PAIR`` plus the second.
 
-    Texts that are null, empty, or not spelled byte for byte by both sides have no groups and
-    zeros. Columns of these names are replaced; all others stay. Repeated rows are aligned one by one.
+    Texts that are null, empty, or not spelled byte for byte by both sides have no tokens.
+    Columns of these names are replaced; all others stay. Repeated rows are aligned one by one.
     """
-    spark = docs.sparkSession
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = counts.where(F.col("n") > total // COMMON_PAIRS).toArrow().sort_by("pair")  # at most COMMON_PAIRS rows
-    rates = spark.sparkContext.broadcast(tuple(c.to_numpy() for c in common.columns))
     docs = docs.drop(*ALIGNED)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(
-        partial(_align, byte_path=byte_path, piece_path=piece_path, rates=rates, name=uuid4().hex),
-        f"{fields}, token_groups string, " + ", ".join(f"{c} long" for c in ALIGNED[1:-1]) + ", rare_links array<long>")
-
-
-def with_rare_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the counts of ``rare_links`` to ``n_best`` and ``count_sum``, and drop the column."""
-    rows = reliable_checkpoint(aligned.withColumn("__row", F.monotonically_increasing_id()))
-    rare = (rows.select("__row", F.explode("rare_links").alias("pair")).join(counts, "pair").groupBy("__row")
-            .agg(F.count_if("best").alias("__best"), F.sum("n").alias("__sum")))
-    more = {"n_best": F.col("n_best") + F.coalesce("__best", F.lit(0)),
-            "count_sum": F.col("count_sum") + F.coalesce("__sum", F.lit(0))}
-    return rows.join(rare, "__row", "left").withColumns(more).drop("__row", "__best", "__sum", "rare_links")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [f"{c} {t}" for c, t in ALIGNED.items()]
+    return docs.mapInArrow(partial(_align, byte_path=byte_path, piece_path=piece_path), ", ".join(fields))
+
+
+def rate_links(aligned: DataFrame) -> DataFrame:
+    """Replace ``links`` by n_links, n_best and count_sum, from counts over all rows.
+
+    A pair's count is the number of rows that link it, repeated rows included. ``count_sum``
+    adds up the counts of a row's links; ``n_best`` counts its links that no other pair of
+    the same first id beats. Rows without links get zeros; columns of these names are replaced.
+    """
+    spark, path = aligned.sparkSession, run_path(aligned.sparkSession, "aligned")
+    aligned.withColumn("__row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    counts = (rows.select(F.explode(F.array_distinct("links")).alias("pair")).groupBy("pair")
+              .agg(F.count("*").alias("n")))
+    # A first id has as many pairs as the second vocabulary has tokens, at most.
+    highest = F.max("n").over(Window.partitionBy((F.col("pair") / PAIR).cast("int")))
+    counts = reliable_checkpoint(counts.withColumn("best", (F.col("n") == highest).cast("int")))
+    is_common = F.col("n") > (counts.agg(F.sum("n")).first()[0] or 0) // COMMON_PAIRS
+    common, rare = F.broadcast(counts.where(is_common)), counts.where(~is_common)  # at most COMMON_PAIRS are common
+
+    links = rows.select("__row", F.explode("links").alias("pair"))
+    found = links.join(common, "pair").unionByName(links.join(common, "pair", "left_anti").join(rare, "pair"))
+    rated = found.groupBy("__row").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
+    return (rows.withColumn("n_links", F.size("links").cast("long")).drop("links", "n_best", "count_sum")
+            .join(rated, "__row", "left").fillna(0, ["n_best", "count_sum"]).drop("__row"))

@@ -67,17 +67,16 @@ def test_words_align_like_whole_texts(paths, plain):
     for text, words in zip(texts, aligner.words(texts)):
         groups, links = plain(text)
         assert ";".join(aligner.groups[w] for w in words) == groups, repr(text)
-        found = [divmod(p, token_alignment.PAIR) for p in aligner.open_links(words).tolist()] if words else []
+        found = [divmod(p, token_alignment.PAIR) for p in aligner.word_links(words).tolist()] if words else []
         assert found == links, repr(text)
 
 
-@pytest.mark.parametrize("common, room", [(1 << 20, 500_000), (2000, 10), (1, 500_000)])
+@pytest.mark.parametrize("common, room", [(1 << 18, 500_000), (2000, 10), (1, 500_000)])
 def test_links_are_rated_by_all_documents(docs, no_docs, texts, paths, plain, monkeypatch, common, room):
     monkeypatch.setattr(token_alignment, "COMMON_PAIRS", common)
     monkeypatch.setattr(token_alignment, "ROOM_WORDS", room)
     rows = docs.withColumnRenamed("size", "n_best").withColumnRenamed("score", "pair")
-    counts = token_alignment.link_counts(rows, *paths)
-    got = token_alignment.with_rare_links(token_alignment.align_tokens(rows, *paths, counts), counts).collect()
+    got = token_alignment.rate_links(token_alignment.align_tokens(rows, *paths)).collect()
     assert sorted(r.doc_id for r in got) == sorted([*texts, 3, 60]) and {r.pair for r in got} == {"y"}
     aligned = {i: plain(t) for i, t in texts.items()}
     held = Counter(pair for r in got for pair in set(aligned[r.doc_id][1]))
@@ -91,5 +90,4 @@ def test_links_are_rated_by_all_documents(docs, no_docs, texts, paths, plain, mo
         assert (r.n_a, r.n_b) == tuple(sum(len(s[k].split(",")) for s in sides) for k in (0, 1))
         assert r.n_best == sum(held[p] == top[p[0]] for p in links)
         assert r.count_sum == sum(held[p] for p in links)
-    none = token_alignment.link_counts(no_docs, *paths)
-    assert token_alignment.with_rare_links(token_alignment.align_tokens(no_docs, *paths, none), none).count() == 0
+    assert token_alignment.rate_links(token_alignment.align_tokens(no_docs, *paths)).count() == 0
