@@ -18,9 +18,9 @@ from rankwise.spec import CSV_HEADER, RANKING_COLUMNS
 
 BOM = "﻿"
 N_FIELDS = 9
-# Commas followed by an even number of quotes lie outside quoted text.
-# Possessive quantifiers keep the matcher from recursing, so fields may have any length.
-_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# With a comma before the line, each match is one comma outside quoted text and the field after it.
+# Possessive quantifiers keep the matcher from recursing or going back, so lines may have any length.
+_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 _NAN = r"^\s*NaN\s*$"
@@ -46,7 +46,8 @@ def field_count(text: Column) -> Column:
 
 
 def raw_fields(text: Column) -> Column:
-    return F.split(text, _SPLIT, -1)
+    """The line's fields, quotes included; those of a line with an unclosed quote are of no use."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

@@ -4,8 +4,10 @@ Rows with an invalid cell ("dirty" rows) are repaired from the most similar row
 without one (a "donor"). Similarity is the cosine of the rows' encoded vectors,
 with -1 in invalid cells; a zero vector scores 0 against everything.
 
-The exact search compares every dirty row with every donor, so its cost is
-(dirty rows) x (donors). It is cut into tiles: dirty rows are hashed into ``I``
+Donors lie in cells of similar direction. A dirty row meets the donors of its own cell
+first, and then only those of cells whose bound can beat the best it has found, so
+the pairs compared grow with the rows and not with their square. Within a cell, or a
+group given by the caller, work is cut into tiles: dirty rows are hashed into ``I``
 blocks and donors into ``J`` blocks, sized from the row counts, and each side is
 replicated across the other's blocks. Each tile is one pandas task that multiplies
 unit vectors in bounded chunks and keeps, per dirty row, only the donors within a
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankwise.functions.validity import any_true
+from rankwise.operators.donor_cells import CELL_DONORS, Cells, cell_boxes, cell_of, learn_cells, promising_cells
+from rankwise.session import reliable_checkpoint
 from rankwise.spec import VECTOR_COLUMNS
 
 # Two scores closer than this are a tie, won by the smaller donor key.
@@ -37,6 +41,8 @@ CHUNK = 256
 # Single-precision pre-ranking keeps every donor this close to the row's best;
 # well above twice the float32 error of a unit-vector cosine (about 7e-7).
 PREFILTER_MARGIN = 4e-6
+# Pairs that a task compares at least, if there are so many.
+TASK_PAIRS = 4_000_000
 MAX_TILE_TASKS = 20_000
 MAX_BROADCAST_GROUPS = 100_000
 
@@ -116,6 +122,7 @@ def _tile_shortlist(names: list[str], approximate: bool = False):
         cn = np.sqrt(np.einsum("ij,ij->i", c, c))
         du = (d / np.where(dn == 0, 1.0, dn)[:, None]).astype(np.float32)
         cu_t = np.ascontiguousarray((c / np.where(cn == 0, 1.0, cn)[:, None]).astype(np.float32).T)
+        c_rank = np.argsort(np.argsort(c_ids))
         out_r, out_c = [], []
         for start in range(0, len(d), CHUNK):
             s = du[start:start + CHUNK] @ cu_t
@@ -129,7 +136,14 @@ def _tile_shortlist(names: list[str], approximate: bool = False):
                 top = np.full(len(s), -np.inf)
                 np.maximum.at(top, r, exact)
                 keep = exact >= top[r] - (TIE_EPS + SHORTLIST_SLACK)
-                r, k = r[keep], k[keep]
+                r, k, exact = r[keep], k[keep], exact[keep]
+                # Whatever ties in the end, a donor can't win beside a more similar one of smaller id.
+                order = np.lexsort((c_rank[k], -exact, r))
+                r, k = r[order], k[order]
+                place = c_rank[k] - r * len(c)
+                first = np.ones(len(r), bool)
+                first[1:] = place[1:] < np.minimum.accumulate(place)[:-1]
+                r, k = r[first], k[first]
             out_r.append(r + start)
             out_c.append(k)
         r = np.concatenate(out_r)
@@ -148,12 +162,12 @@ def _norm_sq(cols: list[str]):
 
 def _block_plan(dirty: DataFrame, donors: DataFrame, groups: list[str],
                 dirty_block: int, donor_block: int) -> DataFrame:
-    """Per group: number of dirty blocks I and donor blocks J."""
+    """Per group: number of dirty blocks I and donor blocks J, and of pairs to compare."""
     nd = dirty.groupBy(*groups).agg(F.count("*").alias("_nd"))
     nc = donors.groupBy(*groups).agg(F.count("*").alias("_nc"))
     plan = nd.join(nc, groups)
     return plan.select(
-        *groups,
+        *groups, (F.col("_nd") * F.col("_nc")).alias("_pairs"),
         F.greatest(F.lit(1), F.ceil(F.col("_nd") / dirty_block)).cast("int").alias("_I"),
         F.greatest(F.lit(1), F.ceil(F.col("_nc") / donor_block)).cast("int").alias("_J"),
     )
@@ -173,66 +187,88 @@ def pick_best(candidates: DataFrame, eps: float = TIE_EPS) -> DataFrame:
             .select("row_id", "_m.donor_id", "_m.similarity"))
 
 
+def _search_groups(d: DataFrame, c: DataFrame, gcols: list[str], names: list[str], dirty_block: int,
+                   donor_block: int, approximate: bool) -> DataFrame:
+    """Compare every row with all donors of its group, in tiles, and keep the best of each."""
+    plan = _block_plan(d, c, gcols, dirty_block, donor_block)
+    stats = plan.agg(F.count("*").alias("groups"),
+                     F.sum(F.col("_I") * F.col("_J")).alias("tiles"), F.sum("_pairs").alias("pairs")).first()
+    plan = plan.drop("_pairs")
+    # One plan row per group; broadcast it only while the group count is small.
+    if (stats["groups"] or 0) <= MAX_BROADCAST_GROUPS:
+        plan = F.broadcast(plan)
+    d_rep = (d.join(plan, gcols)
+             .withColumn("_i", F.pmod(F.xxhash64("row_id"), F.col("_I")).cast("int"))
+             .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_J") - 1))))
+    c_rep = (c.join(plan, gcols)
+             .withColumn("_j", F.pmod(F.xxhash64("row_id"), F.col("_J")).cast("int"))
+             .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_I") - 1))))
+    keys = [*gcols, "_i", "_j"]
+    # One task per full tile, and small tiles together: their inputs are small for their
+    # work, so adaptive coalescing would serialize them. Both sides share this
+    # partitioning, so the co-group adds no further shuffle.
+    tasks = min(stats["tiles"] or 1, -(-(stats["pairs"] or 1) // TASK_PAIRS))
+    parts = int(min(tasks, MAX_TILE_TASKS))
+    d_rep = d_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
+    c_rep = c_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
+    shortlist = (d_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys))
+                 .applyInPandas(_tile_shortlist(names, approximate), PAIR_SCHEMA))
+    return pick_best(shortlist)
+
+
+def _search_cells(d: DataFrame, c: DataFrame, gcols: list[str], cells: Cells, names: list[str],
+                  dirty_block: int, donor_block: int, approximate: bool) -> DataFrame:
+    """Search each row's own cell of donors first, then those cells whose bound can beat what it found."""
+    d = reliable_checkpoint(d.select("row_id", *gcols, *names, cell_of(cells, names).alias("_cell")))
+    c = reliable_checkpoint(c.select("row_id", *gcols, *names, cell_of(cells, names).alias("_cell")))
+    sizes = ([*gcols, "_cell"], names, dirty_block, donor_block, approximate)
+    first = reliable_checkpoint(_search_groups(d, c, *sizes))
+    if cells.depth == 0:
+        return first
+    rest = reliable_checkpoint(promising_cells(
+        d.join(first.select("row_id", "similarity"), "row_id", "left"), names, gcols, cell_boxes(c, names, gcols)))
+    return pick_best(first.unionByName(_search_groups(rest, c, *sizes)))
+
+
 def nearest_donor(dirty: DataFrame, donors: DataFrame, cols: list[str] = VECTOR_COLUMNS,
                   block_by: list[str] | None = None, dirty_block: int = DIRTY_BLOCK,
-                  donor_block: int = DONOR_BLOCK, approximate: bool = False) -> DataFrame:
+                  donor_block: int = DONOR_BLOCK, approximate: bool = False,
+                  cell_donors: int | None = None) -> DataFrame:
     """Exact most-similar donor for every dirty row: (row_id, donor_id, similarity).
 
     ``dirty`` and ``donors`` hold ``row_id`` and the v_<col> vector columns (plus any
     ``block_by`` columns). With ``block_by``, donors are searched only within the
-    dirty row's group; rows whose group has no donor (or is NULL) get no row.
+    dirty row's group; rows whose group has no donor (or is NULL) get no row. Groups are
+    searched through cells of ``cell_donors`` donors if that is given, which pays for a few
+    large groups; without ``block_by`` cells are always used.
 
     ``approximate=True`` ranks donors in single precision and skips the tie
     shortlist: about twice as fast, with a similarity loss around 1e-6. The
     reported similarity is still the exact cosine of the chosen pair.
     """
     names = vector_names(cols)
-    groups = list(block_by or [])
-    gcols = groups if groups else ["_g"]
+    gcols = list(block_by or [])
     # Both sides usually come from one table; fresh column identities keep the
     # co-grouping unambiguous.
-    d = dirty.select("row_id", *groups, *names)
+    d = dirty.select("row_id", *gcols, *names)
     d = d.toDF(*d.columns)
-    c = donors.select("row_id", *groups, *names)
+    c = donors.select("row_id", *gcols, *names)
     c = c.toDF(*c.columns)
-    if not groups:
-        d = d.withColumn("_g", F.lit(0))
-        c = c.withColumn("_g", F.lit(0))
-    else:
-        d = d.where(~any_true([F.col(g).isNull() for g in groups]))
+    if gcols:
+        d = d.where(~any_true([F.col(g).isNull() for g in gcols]))
     # Identical donor vectors score identically; the smallest key would win anyway.
     c = c.groupBy(*gcols, *names).agg(F.min("row_id").alias("row_id"))
     zero = _norm_sq(cols) == 0
-    d_zero = d.where(zero)
-    d = d.where(~zero)
-
-    plan = _block_plan(d, c, gcols, dirty_block, donor_block)
-    stats = plan.agg(F.count("*").alias("groups"),
-                     F.sum(F.col("_I") * F.col("_J")).alias("tiles")).first()
-    # One plan row per group; broadcast it only while the group count is small.
-    if (stats["groups"] or 0) <= MAX_BROADCAST_GROUPS:
-        plan = F.broadcast(plan)
-    d_rep = (d.join(plan, gcols)
-             .withColumn("_i", F.pmod(F.xxhash64("row_id"), F.col("_I")).cast("int"))
-             .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_J") - 1))))
-    c_rep = (c.join(plan, gcols)
-             .withColumn("_j", F.pmod(F.xxhash64("row_id"), F.col("_J")).cast("int"))
-             .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_I") - 1))))
-    keys = [*gcols, "_i", "_j"]
-    # One task per tile: tiles are few and heavy, so adaptive coalescing of their
-    # small inputs would serialize them. Both sides share this partitioning, so
-    # the co-group adds no further shuffle.
-    n_tiles = stats["tiles"] or 1
-    parts = int(min(max(n_tiles, 1), MAX_TILE_TASKS))
-    d_rep = d_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
-    c_rep = c_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
-    shortlist = (d_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys))
-                 .applyInPandas(_tile_shortlist(names, approximate), PAIR_SCHEMA))
-    best = pick_best(shortlist)
+    if gcols and not cell_donors:
+        best = _search_groups(d.where(~zero), c, gcols, names, dirty_block, donor_block, approximate)
+    else:
+        cells = learn_cells(donors, names, cell_donors or CELL_DONORS)
+        best = _search_cells(d.where(~zero), c, gcols, cells, names, dirty_block, donor_block, approximate)
 
     # A zero vector scores 0 against every donor, so the smallest donor key wins.
-    first = c.groupBy(*gcols).agg(F.min("row_id").alias("donor_id"))
-    zero_best = (d_zero.join(first, gcols)
+    first = c.groupBy(*gcols).agg(F.min("row_id").alias("donor_id")).where("donor_id is not null")
+    d_zero = d.where(zero)
+    zero_best = ((d_zero.join(first, gcols) if gcols else d_zero.crossJoin(F.broadcast(first)))  # one row
                  .select("row_id", "donor_id", F.lit(0.0).alias("similarity")))
     return best.unionByName(zero_best)
 

@@ -76,7 +76,8 @@ def apply_dictionaries(df: DataFrame, dictionaries: DataFrame, cols: list[str],
                        suffix: str = "_idx", handle_invalid: str = "keep") -> DataFrame:
     """Add ``<col>_idx`` for each column; NULL text gives a NULL index.
 
-    With ``handle_invalid="error"``, a NULL or unknown value fails the job.
+    With ``handle_invalid="error"``, a NULL or unknown value fails the job; with ``"size"``
+    an unknown value gets the size of its dictionary.
     """
     out = df
     # One small aggregate sizes every dictionary before choosing its join.
@@ -87,6 +88,9 @@ def apply_dictionaries(df: DataFrame, dictionaries: DataFrame, cols: list[str],
              .select(F.col("value").alias(f"_v_{c}"), F.col("idx").alias(f"{c}{suffix}")))
         side = F.broadcast(d) if sizes.get(c, 0) <= BROADCAST_DICTIONARY_ROWS else d
         out = out.join(side, out[c].cast("string") == side[f"_v_{c}"], "left").drop(f"_v_{c}")
+        if handle_invalid == "size":
+            unknown = F.when(F.col(c).isNotNull(), F.lit(float(sizes.get(c, 0))))
+            out = out.withColumn(f"{c}{suffix}", F.coalesce(f"{c}{suffix}", unknown))
         if handle_invalid == "error":
             out = out.withColumn(
                 f"{c}{suffix}",

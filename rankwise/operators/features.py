@@ -7,6 +7,8 @@ stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,12 +127,12 @@ def vector_element(df: DataFrame, col: str = "features", index: int = 0,
     return df.withColumn(out, round_half_up(F.get(arr, index), digits))
 
 
-def select_features(df: DataFrame, cols: list[str] | slice, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Keep feature columns, by name or by a slice of column positions, plus ``keep``.
+def select_features(df: DataFrame, cols: Sequence[str | int] | slice, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep feature columns, by name, by position or by a slice of positions, plus ``keep``.
 
     Everything else (temporaries, raw inputs) is dropped, so later scans read only
     what the model needs.
     """
-    names = df.columns[cols] if isinstance(cols, slice) else list(cols)
+    names = df.columns[cols] if isinstance(cols, slice) else [df.columns[c] if isinstance(c, int) else c for c in cols]
     extra = [k for k in keep if k not in names]
     return df.select(*extra, *names)

@@ -7,10 +7,13 @@ driver. The forest uses MLlib's distributed tree learner.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.spec import KEY
@@ -42,6 +45,31 @@ def fit_linear(train: DataFrame, label: str = "label", features: str = "features
     return linear_regression(label, features).fit(train)
 
 
+def moments(df: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Means and population covariances of some columns, in one pass; 0 without rows."""
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    row = df.agg(*[F.coalesce(F.avg(c), F.lit(0.0)) for c in cols],
+                 *[F.coalesce(F.covar_pop(cols[i], cols[j]), F.lit(0.0)) for i, j in pairs]).first()
+    products = np.zeros((len(cols), len(cols)))
+    for (i, j), value in zip(pairs, row[len(cols):]):
+        products[i, j] = products[j, i] = value
+    return np.array(row[:len(cols)]), products
+
+
+def least_squares(means: np.ndarray, products: np.ndarray, used: list[int]) -> tuple[float, np.ndarray]:
+    """Intercept and slopes of the last column on the ``used`` ones, from ``moments``."""
+    slopes = np.linalg.lstsq(products[np.ix_(used, used)], products[used, -1], rcond=1e-12)[0]
+    return float(means[-1] - slopes @ means[used]), slopes
+
+
+def linear_value(intercept: float, slopes: Iterable[float], cols: list[str]) -> Column:
+    """A linear model's value; NULL if a feature is NULL."""
+    out = F.lit(float(intercept))
+    for slope, c in zip(slopes, cols):
+        out = out + F.lit(float(slope)) * F.col(c)
+    return out
+
+
 def stable_layout(df: DataFrame, key: str = KEY) -> DataFrame:
     """Hash-partition by key and sort within partitions: a seeded forest sees the
     same rows in the same places on every run, whatever the input layout. The number

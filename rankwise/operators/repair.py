@@ -15,6 +15,8 @@ def encode_rankings(rows: DataFrame, sentinel: float | None = -1.0,
                     dictionaries: DataFrame | None = None) -> DataFrame:
     """Index the text columns and flag every invalid cell.
 
+    Given ``dictionaries`` may lack some text, which then gets the dictionary's size as index.
+
     ``rows`` holds one row per row_id. The result has row_id, the four text
     columns and their ``_idx`` codes, the five numeric columns, ``bad_<col>`` for
     each vector column, ``v_<col>`` (the similarity vector, sentinel in invalid
@@ -23,7 +25,7 @@ def encode_rankings(rows: DataFrame, sentinel: float | None = -1.0,
     if dictionaries is None:
         dictionaries = fit_dictionaries(rows, TEXT_COLUMNS)
     enc = apply_dictionaries(rows.select(KEY, *TEXT_COLUMNS, *NUMBER_COLUMNS),
-                             dictionaries, TEXT_COLUMNS)
+                             dictionaries, TEXT_COLUMNS, handle_invalid="size")
     flags = {f"bad_{t}_idx": is_invalid(t, sentinel) for t in TEXT_COLUMNS}
     flags.update({f"bad_{c}": is_invalid(c, sentinel) for c in NUMBER_COLUMNS})
     enc = enc.withColumns(flags)
@@ -42,15 +44,15 @@ def donor_rows(encoded: DataFrame) -> DataFrame:
         F.lit(False).alias("was_imputed"), F.lit(None).cast("bigint").alias("donor_id"))
 
 
-def donor_fill(encoded: DataFrame, matches: DataFrame) -> DataFrame:
-    """Repair each dirty row from its matched donor.
+def donor_fill(encoded: DataFrame, matches: DataFrame, donors: DataFrame | None = None) -> DataFrame:
+    """Repair each dirty row from its matched donor, one of the clean rows or of ``donors``.
 
     Every invalid cell takes the donor's value; valid cells stay. Without a match
     (no donors) invalid cells become NULL. One row per dirty row.
     """
     dirty = encoded.where(F.col("dirty")).select(
         KEY, *VECTOR_COLUMNS, *[f"bad_{c}" for c in VECTOR_COLUMNS])
-    donors = encoded.where(~F.col("dirty")).select(
+    donors = (encoded.where(~F.col("dirty")) if donors is None else donors).select(
         F.col(KEY).alias("donor_id"), *[F.col(c).alias(f"d_{c}") for c in VECTOR_COLUMNS])
     joined = (dirty.join(matches.select(KEY, "donor_id"), KEY, "left")
               .join(donors, "donor_id", "left"))

@@ -19,9 +19,9 @@ class Cleaning:
     cleaned: DataFrame
 
 
-def encoded_rankings(rows: DataFrame) -> DataFrame:
+def encoded_rankings(rows: DataFrame, dictionaries: DataFrame | None = None) -> DataFrame:
     """Encoded rows, checkpointed: every later stage reads them more than once."""
-    return reliable_checkpoint(encode_rankings(rows))
+    return reliable_checkpoint(encode_rankings(rows, dictionaries=dictionaries))
 
 
 def dirty_part(encoded: DataFrame) -> DataFrame:
@@ -36,12 +36,12 @@ def match_donors(encoded: DataFrame, block_by: list[str] | None = None) -> DataF
     return nearest_donor(dirty_part(encoded), donor_part(encoded), block_by=block_by)
 
 
-def clean(rows: DataFrame, checkpoint: bool = True) -> Cleaning:
+def clean(rows: DataFrame, checkpoint: bool = True, dictionaries: DataFrame | None = None) -> Cleaning:
     """Turn raw ranking rows (one per row_id) into the cleaned, fully repaired table.
 
     Columns: row_id, four text indices, five numeric columns, was_imputed, donor_id.
     """
-    encoded = encoded_rankings(rows)
+    encoded = encoded_rankings(rows, dictionaries)
     matches = match_donors(encoded)
     cleaned = merge_repaired(donor_rows(encoded), donor_fill(encoded, matches))
     if checkpoint:

@@ -15,8 +15,10 @@ from rankwise.operators.donors import nearest_donor as donor_search
 from rankwise.operators.encoding import apply_dictionaries, fit_dictionaries
 from rankwise.operators.repair import donor_fill as fill_from_donors
 from rankwise.operators.repair import donor_rows, merge_repaired as union_repaired
+from rankwise.operators.rule_repair import ValidRange, repair_by_rules
 from rankwise.plans.cleaning import clean, dirty_part, donor_part, encoded_rankings, match_donors
-from rankwise.session import run_path
+from rankwise.session import output_path, run_path
+from rankwise.sources import store
 from rankwise.sources.csv_io import write_csv
 from rankwise.sources.tables import raw_rankings, rankings
 from rankwise.spec import CLEAN_COLUMNS, INDEX_COLUMNS, KEY, TEXT_COLUMNS
@@ -125,20 +127,32 @@ def merge_repaired(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full cleaning job, with its audit and hand-off steps.
 
-    Profiles NULLs before and after, writes the cleaned table as headed CSV files (one
-    for each task, replacing earlier output) and a hand-off copy to a new path (failing if
-    it exists), and returns the cleaned table.
+    Profiles NULLs before and after, publishes the cleaned table as headed CSV files (one
+    for each task) in place of the last run's, writes a hand-off copy to a new path (failing
+    if it exists), and returns the cleaned table.
     """
     rows = rankings(spark, base_dir)
     result = clean(rows)
     out = run_path(spark, "cleaned")
     ops.null_counts(raw_rankings(spark, base_dir)).write.parquet(f"{out}/null_counts_input")
     ops.null_counts(result.cleaned).write.parquet(f"{out}/null_counts_output")
-    write_csv(result.cleaned, f"{out}/current", mode="overwrite")
+    store.commit(spark, output_path(spark, "cleaned-rankings"), result.cleaned, write_csv)
     write_csv(result.cleaned, f"{out}/handoff", mode="errorifexists")
     return result.cleaned.select(*CLEAN_COLUMNS)
 
 
+#: Validity of the ranking figures alone, whatever text and year a submission has.
+FIGURE_RULES = {"pr_score": ValidRange(0, 100), "pr_rank": ValidRange(low=1), "score": ValidRange(35, 65, strict=True),
+                "overall_rank": ValidRange(low=1)}
+
+
+def clean_figures_by_rules(spark: SparkSession, base_dir: str,
+                           rules: dict[str, ValidRange] = FIGURE_RULES) -> DataFrame:
+    """Repair the columns that ``rules`` names from the row most alike in its valid ones."""
+    fixed = repair_by_rules(rankings(spark, base_dir), rules, keep=("year",))
+    return fixed.select(KEY, *rules, "year", "was_imputed", "donor_id")
+
+
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """n_input, n_output, n_repaired and remaining bad cells of the cleaned table."""
     from rankwise.functions.validity import count_true, is_invalid

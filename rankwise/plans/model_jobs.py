@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import combinations
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import features as fx
-from rankwise.operators.models import (coefficients, fit_forest, fit_linear, load_pipeline,
+from rankwise.operators.models import (coefficients, fit_forest, fit_linear, least_squares, linear_value, load_pipeline, moments,
                                        regression_metrics, regression_pipeline, stable_layout, tree_summaries)
 from rankwise.operators.pca import covariance_eigen_shares
 from rankwise.operators.split import fold_of, is_train, with_split
@@ -15,7 +18,8 @@ from rankwise.plans.cleaning import clean
 from rankwise.plans.cleaning_jobs import cleaned_table
 from rankwise.plans.modeling import (evaluate, evaluation_row, minmax_train_only, model_frame,
                                      pca_fit, pca_inputs, pca_project, scaled_features)
-from rankwise.session import reliable_checkpoint, run_path
+from rankwise.session import output_path, reliable_checkpoint, run_path
+from rankwise.sources import store
 from rankwise.sources.csv_io import write_csv
 from rankwise.sources.tables import rankings, raw_rankings
 from rankwise.spec import (FEATURE_COLUMNS, FEATURE_TERMS, KEY, LABEL, NUMBER_COLUMNS,
@@ -135,12 +139,13 @@ def _export(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
     out = pred.select(KEY, "prediction", LABEL,
                       fx.array_to_text(vector_to_array("features")).alias("features"))
     out = reliable_checkpoint(out)
-    write_csv(out, run_path(spark, f"{model}-predictions"), mode="overwrite", single_file=True)
+    store.commit(spark, output_path(spark, f"{model}-predictions"), out, partial(write_csv, single_file=True))
     return out
 
 
 def linreg_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test predictions with label and features text, also written as one CSV file."""
+    """Test predictions with label and features text, also published as one CSV file in
+    place of the last run's."""
     return _export(spark, base_dir, "linear")
 
 
@@ -231,7 +236,7 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = []
     for name, kw in (("linear", {}), ("forest", {"max_bins": 32})):
         pipe = regression_pipeline(FEATURE_COLUMNS, name, **kw)
-        fitted = pipe.fit(train.repartition(8, KEY).sortWithinPartitions(KEY) if name == "forest" else train)
+        fitted = pipe.fit(stable_layout(train) if name == "forest" else train)
         m = regression_metrics(fitted.transform(test))
         rows.append(m.select(F.lit(name).alias("model"), "n", "rmse", "r2"))
     n_train = train.dropna(subset=FEATURE_COLUMNS).count()
@@ -240,6 +245,31 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("n").cast("bigint").alias("n_test"), "rmse", "r2")
 
 
+def compare_feature_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out error of least squares for every non-empty set of the five features.
+
+    One pass over the training rows gives the moments that all sets' models follow from, and
+    one over the test rows the errors of all of them. Features that are constant or follow
+    from others get the smallest coefficients that fit.
+    """
+    frame = _frame(spark, base_dir).withColumnsRenamed(dict(zip(FEATURE_COLUMNS, FEATURE_TERMS)))
+    features = fx.select_features(frame, FEATURE_TERMS, keep=("label", "is_train"))
+    sets = [places for n in range(1, 6) for places in combinations(range(2, 7), n)]
+    means, products = moments(features.where("is_train"), [*FEATURE_TERMS, "label"])
+    label = F.col("label")
+    errors = []
+    for places in sets:
+        names = fx.select_features(features, places).columns
+        intercept, slopes = least_squares(means, products, [FEATURE_TERMS.index(n) for n in names])
+        errors.append(F.avg(F.pow(label - linear_value(intercept, slopes, names), 2)))
+    rows = F.array(*[F.struct(F.lit(",".join(features.columns[p] for p in places)).alias("features"),
+                              F.lit(len(places)).alias("n_features"), e.alias("mse")) for places, e in zip(sets, errors)])
+    found = features.where("not is_train").agg(rows.alias("sets"), F.var_pop(label).alias("spread"))
+    return found.select(F.inline("sets"), "spread").select(
+        "features", "n_features", F.sqrt("mse").alias("rmse"),
+        F.when(F.col("spread") > 0, 1 - F.col("mse") / F.col("spread")).alias("r2"))
+
+
 def _pca(spark: SparkSession, base_dir: str):
     std = reliable_checkpoint(pca_inputs(cleaned_table(spark, base_dir)))
     loadings, shares = pca_fit(std)

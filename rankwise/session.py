@@ -35,6 +35,11 @@ def run_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/rankwise-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """The lasting path of a job's output under the work folder, the same for every run."""
+    return f"{work_dir(spark)}/rankwise-output/{name}"
+
+
 def reliable_checkpoint(df):
     """Materialize ``df`` to the shared checkpoint folder and cut its lineage.
 

@@ -1,12 +1,15 @@
-"""A parquet target table kept as numbered snapshots in a shared folder.
+"""A target kept as numbered snapshots in a shared folder.
 
 Each commit writes a complete new snapshot (``v=<n>``) and Spark marks it with
 ``_SUCCESS`` only when every task has finished, so a job stopped mid-write leaves
 the previous snapshot current. A reader always sees the newest finished snapshot.
+Nothing is deleted: earlier snapshots stay until the folder's owner removes them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,31 +24,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(root)
 
 
-def list_versions(spark: SparkSession, path: str) -> list[int]:
-    """Finished snapshot numbers under ``path``, ascending."""
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Every snapshot number under ``path``, and whether that snapshot is finished."""
     fs, root, jvm = _fs(spark, path)
     if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                out.append(int(name[2:]))
-    return sorted(out)
+        return {}
+    found = [st.getPath() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith("v=")]
+    return {int(p.getName()[2:]): fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in found}
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    versions = list_versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/v={versions[-1]:06d}")
+def list_versions(spark: SparkSession, path: str) -> list[int]:
+    """Finished snapshot numbers under ``path``, ascending."""
+    return sorted(n for n, finished in _versions(spark, path).items() if finished)
 
 
-def commit(spark: SparkSession, path: str, df: DataFrame) -> int:
-    """Write ``df`` as the next snapshot; returns its number."""
+def current_path(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest finished snapshot."""
     versions = list_versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 1
-    df.write.mode("overwrite").parquet(f"{path}/v={nxt:06d}")
-    return nxt
+    return f"{path}/v={versions[-1]:06d}" if versions else None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    current = current_path(spark, path)
+    return spark.read.parquet(current) if current else None
+
+
+def commit(spark: SparkSession, path: str, df: DataFrame,
+           save: Callable[[DataFrame, str], None] = lambda df, folder: df.write.parquet(folder)) -> int:
+    """Write ``df`` as the next snapshot with ``save``; returns its number.
+
+    A number that an unfinished attempt has used is not used again.
+    """
+    number = max(_versions(spark, path), default=0) + 1
+    save(df, f"{path}/v={number:06d}")
+    return number
