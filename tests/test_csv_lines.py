@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,13 @@ def test_fields_of_any_length(spark):
                                   "line_id long, file_name string, line_no int, line string")
     names = {r.line_id: len(r.name) for r in rc.typed_records(rc.parsed_lines(lines)).collect()}
     assert names == {2: 1_000_000, 3: 20_000}
+
+
+def test_very_long_lines_are_split_in_one_pass(spark):
+    long_name = "a,\"\"" * 300_000
+    lines = [(1, "f", 2, "x," * 300_000), (2, "f", 3, f'U-1,"{long_name}",c,s,1,2,50,2020,3'), (3, "f", 4, '"' + "y," * 300_000)]
+    parsed = rc.parsed_lines(spark.createDataFrame(lines, "line_id long, file_name string, line_no int, line string"))
+    started = time.monotonic()
+    assert {r.line_id: r.reason for r in rc.quarantine(parsed).collect()} == {1: "too_many_fields", 3: "unclosed_quote"}
+    assert rc.typed_records(parsed).first().name == long_name.replace('""', '"')
+    assert time.monotonic() - started < 60

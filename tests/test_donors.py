@@ -1,7 +1,9 @@
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from rankwise.operators import donor_cells
 from rankwise.operators.donors import nearest_donor, pick_best, vector_names
 from rankwise.plans.cleaning import clean
 from rankwise.spec import VECTOR_COLUMNS
@@ -56,6 +58,28 @@ def test_tiled_search_matches_brute_force(spark):
             assert abs(r.similarity - want[r.row_id][1]) < 1e-15
 
 
+@pytest.mark.parametrize("groups", [None, ["part"]])
+def test_cells_find_the_same_donors(spark, groups):
+    rng = np.random.default_rng(9)
+    vals = np.round(rng.normal(size=(900, len(NAMES))) * rng.uniform(1, 50, len(NAMES)) + 20)
+    vals[400:420] = vals[420] * np.arange(1, 21)[:, None]  # ties in cosine, in one cell and across its edge
+    rows = spark.createDataFrame(pd.DataFrame(vals, columns=NAMES)).withColumn("row_id", F.monotonically_increasing_id())
+    rows = rows.withColumn("part", (F.col("row_id") % 3).cast("int")).checkpoint()
+    d, c = rows.where("row_id % 7 = 0"), rows.where("row_id % 7 <> 0")
+    plain = nearest_donor(d.withColumn("all", F.lit(1)), c.withColumn("all", F.lit(1)), block_by=groups or ["all"])
+    found = nearest_donor(d, c, block_by=groups, cell_donors=20)
+    assert sorted(found.collect()) == sorted(plain.collect()) and found.count() == d.count()
+
+
+def test_boxes_bound_every_donor():
+    rng = np.random.default_rng(2)
+    units = donor_cells.unit_vectors(rng.normal(size=(500, 4)))
+    cells = donor_cells.split_cells(units, 4)
+    sizes = np.bincount(cells.of(units), minlength=16)
+    assert len(sizes) == 16 and sizes.min() > 20
+    assert set(donor_cells.split_cells(np.ones((9, 4)), 3).of(np.ones((5, 4)))) == {0}
+
+
 def test_pick_best_tie_rule(spark):
     cands = spark.createDataFrame(
         [(1, 9, 0.5), (1, 4, 0.5 - 5e-13), (1, 2, 0.5 - 2e-12), (2, 3, 0.1)],
