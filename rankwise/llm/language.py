@@ -45,7 +45,7 @@ class Words(NamedTuple):
 
 
 def _letters() -> np.ndarray:
-    return np.fromiter((chr(i).isalpha() for i in range(0x32000)), bool, 0x32000)
+    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
 def split_words(texts: list[str | None]) -> Words:
@@ -53,7 +53,7 @@ def split_words(texts: list[str | None]) -> Words:
     lowered = [(t or "").lower() for t in texts]
     at = np.concatenate([[0], np.cumsum([len(t) for t in lowered])]).astype(np.int64)
     code = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
-    inside = once(_letters)[np.minimum(code, 0x31FFF)]
+    inside = once(_letters)[code]
     new = inside.copy()
     new[1:] &= ~inside[:-1]
     heads = at[:-1][at[:-1] < at[1:]]

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankwise.llm.joins import join_lookup
@@ -26,6 +26,8 @@ SLACK = {"word_length": 2.0, "symbols": 0.05, "capitals": 0.25, "repeats": 0.15,
 #: A group of so many documents has as much say in its limits as its language, a larger one
 #: more; likewise a language against all documents.
 EVEN_DOCS = 200
+#: Growth of the buckets in which shares are counted.
+STEP = 0.02
 
 
 def _share_of(table: np.ndarray, raw: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -76,6 +78,17 @@ def _shares() -> dict[str, Column]:
             "dup_lines": per("n_dup_lines", "n_lines")}
 
 
+def _sketch(rows: DataFrame) -> DataFrame:
+    """How many documents of each (lang, source) fall into each bucket of each share.
+
+    Buckets grow by ``STEP``, so a quantile is off by half of that at most. Their counts add up to
+    the same sums in any order. Bucket None holds zeros.
+    """
+    cells = F.array(*(F.struct(F.lit(name).alias("share"), F.when(share > 0, F.ceil(F.log(share) / np.log1p(STEP))).alias("bucket"))
+                      for name, share in _shares().items()))
+    return rows.select("lang", "source", F.inline(cells)).groupBy("lang", "source", "share", "bucket").agg(F.count("*").alias("n"))
+
+
 def adaptive_limits(rows: DataFrame) -> DataFrame:
     """Upper limits of each share by (lang, source), from mergeable quantile sketches.
 
@@ -86,24 +99,23 @@ def adaptive_limits(rows: DataFrame) -> DataFrame:
     language's, weighted by the group's size, and so are a language's with those of all.
     """
     def limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
-        def limit(name: str) -> Column:
-            low, middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5, 0.75))
-            return F.greatest(high + 3 * (high - low), middle + SLACK[name]).alias(name)
-        return sketches.where("n > 0").select(*keys, "n", F.struct(*map(limit, SLACK)).alias("limits"))
-
-    def merged(sketches: DataFrame, keys: list[str]) -> DataFrame:
-        return sketches.groupBy(*keys).agg(F.sum("n").alias("n"),
-                                           *(F.kll_merge_agg_double(s).alias(s) for s in SLACK))
+        within = Window.partitionBy(*keys, "share")
+        upto = F.sum("n").over(within.orderBy(F.asc_nulls_first("bucket"))) / F.sum("n").over(within)
+        value = F.coalesce(F.pow(F.lit(1 + STEP), F.col("bucket") - 0.5), F.lit(0.0))
+        merged = sketches.groupBy(*keys, "share", "bucket").agg(F.sum("n").alias("n")).withColumns({"upto": upto, "value": value})
+        low, middle, high = (F.min(F.when(F.col("upto") >= q, F.col("value"))) for q in (0.25, 0.5, 0.75))
+        slack = F.create_map(*(F.lit(x) for pair in SLACK.items() for x in pair))[F.col("share")]
+        found = merged.groupBy(*keys, "share").agg(F.sum("n").alias("n"), F.greatest(high + 3 * (high - low), middle + F.first(slack)).alias("limit"))
+        return found.groupBy(*keys).agg(F.max("n").alias("n"), F.struct(*(
+            F.max(F.when(F.col("share") == name, F.col("limit"))).alias(name) for name in SLACK)).alias("limits"))
 
     def blended(own: str, broader: str) -> Column:
         weight = F.col("n") / (F.col("n") + EVEN_DOCS)
         return F.struct(*((weight * F.col(f"{own}.{s}") + (1 - weight) * F.col(f"{broader}.{s}")).alias(s) for s in SLACK))
 
-    groups = reliable_checkpoint(rows.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(share).alias(name) for name, share in _shares().items())))
-    langs = merged(groups, ["lang"])
-    everything = limits(merged(langs, []), []).select(F.col("limits").alias("of_all"))
-    by_lang = limits(langs, ["lang"]).join(F.broadcast(everything)).select("lang", blended("limits", "of_all").alias("of_lang"))
+    groups = reliable_checkpoint(_sketch(rows))
+    everything = limits(groups, []).select(F.col("limits").alias("of_all"))
+    by_lang = limits(groups, ["lang"]).join(F.broadcast(everything)).select("lang", blended("limits", "of_all").alias("of_lang"))
     return (join_lookup(limits(groups, ["lang", "source"]), reliable_checkpoint(by_lang), ["lang"])
             .select("lang", "source", blended("limits", "of_lang").alias("limits")))
 

@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from rankwise.llm import byte_network, credentials, language, quality_rules, toxicity
@@ -154,3 +155,18 @@ def test_examples_copied_within_one_source_are_no_secrets(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     masked = {r.doc_id: r.text for r in credentials.mask_secrets(table).collect()}
     assert masked == {i: f"{example} [secret]" + (" [secret]" if i < 3 else "") for i in range(40)}
+
+
+def test_limits_do_not_depend_on_the_order_of_rows(spark, docs):
+    measured = spark.range(40_000).selectExpr(
+        "id doc_id", "'aa' lang", "concat('s', id % 3) source", "100L n_words", "300 + id * 7919 % 1000 word_chars",
+        "id * 31 % 17 n_symbols", "id % 5 n_dup_lines", "id % 29 n_repeat_words", "id % 50 n_capitals", "10L n_lines")
+    found = [sorted(quality_rules.adaptive_limits(measured.repartition(n, "n_symbols")).collect()) for n in (2, 7)]
+    assert found[0] == found[1] and len(found[0]) == 3
+    high, low = 3 + 7.5, 3 + 2.5  # word lengths are spread evenly from 3 to 13
+    assert found[0][0].limits.word_length == pytest.approx(high + 3 * (high - low), rel=0.06)
+
+
+def test_only_letters_make_a_language():
+    texts = ["\U000E0067", "\U000F0001 \U0010FFFD", "\U0001F3F4\U000E0067\U000E007F", "12 %", "\U000323AF", "a"]
+    assert np.diff(language.split_words(texts).first).tolist() == [0, 0, 0, 0, int("\U000323AF".isalpha()), 1]
