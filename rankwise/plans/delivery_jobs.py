@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rankwise.operators import cleaning as ops
 from rankwise.operators.donors import nearest_donor, vector_names
+from rankwise.operators.drift import column_drift
 from rankwise.operators.encoding import fit_dictionaries
 from rankwise.operators.features import assemble_vector, minmax_expr, minmax_stats
 from rankwise.operators.models import coefficients, fit_linear, linear_value, regression_metrics
@@ -123,3 +124,8 @@ def retrain_with_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [("current", *found[0], not better), ("retrained", *found[1], better)],
         "model string, n_train long, n_test long, rmse double, r2 double, is_published boolean")
+
+
+def delivery_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far newly delivered submissions differ, column by column, from the table the models learn from."""
+    return column_drift(rankings(spark, base_dir), _delivered(spark, base_dir))

@@ -1,17 +1,16 @@
 """Incremental, restartable loading of ranking rows into a target table.
 
 Rows are taken in loaded_at order in batches spanning ``months`` calendar months
-of loaded_at (six by default). Batch ``n`` is written to ``target/batch=n`` (replacing
-any partial earlier attempt), then the progress log gets a new snapshot naming ``n`` and
-the newest loaded_at that was loaded. The next batch, or the next run, goes on from that
-time, that moment included, and skips rows whose row_id the target already holds from
-then on. So rows that arrive between two runs are loaded even if they fall into a span
-that was read before, and nothing is lost or doubled after a crash.
+of loaded_at (six by default). Each run first compares the row_ids of the input with
+those of the target, so it finds every row that is not loaded yet, one delivered late
+with an older loaded_at too. Batch ``n`` is written to ``target/batch=n`` (replacing any
+partial earlier attempt), then the progress log gets a new snapshot naming ``n``. Each
+batch skips rows that the target already holds, so nothing is lost or doubled after a crash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.sources import store
@@ -19,53 +18,49 @@ from rankwise.sources import store
 PROGRESS = "_progress"
 
 
-def batch_bounds(rows: DataFrame, months: int = 6) -> list[int]:
-    """Upper bounds (microseconds since the epoch, inclusive) of the batches: one
-    per non-empty span of ``months`` calendar months. One small row per span
-    reaches Spark's driver."""
-    index = F.year("loaded_at") * 12 + F.month("loaded_at") - 1
-    span = F.floor(index / months) * months + months
-    start = F.make_date(F.floor(span / 12).cast("int"), (span % 12 + 1).cast("int"), F.lit(1))
-    ends = rows.select(F.unix_micros(F.to_timestamp(start)).alias("hi")).distinct()
-    return sorted(r["hi"] - 1 for r in ends.collect())
+def batch_spans(rows: DataFrame, months: int = 6) -> list[tuple[int, int]]:
+    """First and last microsecond since the epoch of each batch: one for each non-empty
+    span of ``months`` calendar months. One small row per span reaches Spark's driver."""
+    first = F.floor((F.year("loaded_at") * 12 + F.month("loaded_at") - 1) / months) * months
 
+    def start_of(month: Column) -> Column:
+        return F.unix_micros(F.to_timestamp(F.make_date(F.floor(month / 12).cast("int"), (month % 12 + 1).cast("int"), F.lit(1))))
 
-def committed(spark: SparkSession, target: str) -> tuple[int, int | None]:
-    """(last committed batch number, newest loaded_at in it), or (0, None)."""
+    return sorted((r[0], r[1] - 1) for r in rows.select(start_of(first), start_of(first + months)).distinct().collect())
+
+
+def committed(spark: SparkSession, target: str) -> int:
+    """The last committed batch number, or 0."""
     log = store.read_current(spark, f"{target}/{PROGRESS}")
-    if log is None:
-        return 0, None
-    row = log.first()
-    return row["batch"], row["upper_us"]
+    return log.first()["batch"] if log else 0
 
 
 def load_incrementally(spark: SparkSession, rows: DataFrame, target: str,
                        max_batches: int | None = None) -> DataFrame:
-    """Run (or resume) the load; stop after ``max_batches`` batches if given."""
-    done, newest = committed(spark, target)
-
-    def since(df: DataFrame) -> DataFrame:
-        # A plain comparison with a literal reaches the parquet scan.
-        return df if newest is None else df.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(newest)))
-
-    for upper in batch_bounds(since(rows))[:max_batches]:
-        batch = since(rows).where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upper))).dropDuplicates(["row_id"])
-        if done:
-            seen = since(spark.read.parquet(target).where(F.col("batch") <= done)).select("row_id")
-            batch = batch.join(seen, "row_id", "left_anti")
-        path = f"{target}/batch={done + 1}"
-        batch.write.mode("overwrite").parquet(path)
-        last = spark.read.schema(rows.schema).parquet(path).agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-        if last is None:
-            continue  # every row was in the target; the next batch takes this number
-        done, newest = done + 1, last
-        store.commit(spark, f"{target}/{PROGRESS}",
-                     spark.createDataFrame([(done, newest)], "batch int, upper_us bigint"))
+    """Run (or resume) the load; stop after ``max_batches`` batches if given.
+
+    ``rows`` needs row_id and loaded_at; rows that share a row_id are copies of each other.
+    """
+    done = committed(spark, target)
+
+    def not_loaded(df: DataFrame, within: Column) -> DataFrame:
+        if not done:
+            return df.where(within)
+        loaded = spark.read.parquet(target).where(F.col("batch") <= done).where(within)
+        return df.where(within).join(loaded.select("row_id"), "row_id", "left_anti")
+
+    for low, high in batch_spans(not_loaded(rows.select("row_id", "loaded_at"), F.lit(True)))[:max_batches]:
+        # A plain comparison with literals reaches both parquet scans.
+        within = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(t)) for t in (low, high)))
+        batch = not_loaded(rows, within).dropDuplicates(["row_id"])
+        batch.write.mode("overwrite").parquet(f"{target}/batch={done + 1}")
+        done += 1
+        store.commit(spark, f"{target}/{PROGRESS}", spark.createDataFrame([(done,)], "batch int"))
     return read_target(spark, target, rows.columns)
 
 
 def read_target(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    done, _ = committed(spark, target)
+    done = committed(spark, target)
     if done == 0:
         return spark.read.parquet(target).limit(0).select(*columns)
     data = spark.read.parquet(target).where(F.col("batch") <= done)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from rankwise.functions.text import fold_text
 from rankwise.operators.features import assemble_vector
 from rankwise.operators.models import fit_linear, linear_value, regression_metrics
+from rankwise.operators.neighbours import nearest_in_group
 from rankwise.operators.revisions import NATURAL_KEY
 from rankwise.plans.cleaning_jobs import cleaned_table
+from rankwise.plans.modeling import pca_inputs
 from rankwise.plans.profile_jobs import current_rows, state_code_lookup, with_state_code
 from rankwise.session import output_path, reliable_checkpoint, run_path
 from rankwise.sources import store
 from rankwise.sources.tables import rankings, read_table
-from rankwise.spec import KEY
+from rankwise.spec import KEY, PCA_COLUMNS
 
 FIGURES = ["pr_score", "pr_rank", "score", "overall_rank"]
 
@@ -109,3 +111,15 @@ def forecast_next_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     regression_metrics(held_out).write.parquet(run_path(spark, "forecast-errors"))
     return rows.where(F.col("year") == latest).select(
         "institute_id", (F.col("year") + 1).alias("year"), "overall_rank", predicted(moves).alias("predicted_rank"))
+
+
+def peer_institutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five institutes with the most similar figures, for every institute and year, nearest first.
+
+    Figures are standardized over all cleaned rows, as for the principal components.
+    """
+    figures = [f"z_{c}" for c in PCA_COLUMNS]
+    placed = pca_inputs(cleaned_table(spark, base_dir)).select(KEY, *figures)
+    current = current_rows(spark, base_dir).select(*NATURAL_KEY, KEY).join(placed, KEY)
+    return nearest_in_group(current, "year", "institute_id", figures).select(
+        "institute_id", "year", "position", F.col("other").alias("peer_id"), "distance")

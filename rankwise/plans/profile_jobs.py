@@ -228,11 +228,11 @@ def late_rows_report(spark: SparkSession, base_dir: str, min_days: int = 3) -> D
 def incremental_load_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load ranking_rows batch by batch into a target, stopping halfway once and
     restarting, then restarting again after the last batch (which adds nothing)."""
-    from rankwise.plans.incremental import batch_bounds, load_incrementally
+    from rankwise.plans.incremental import batch_spans, load_incrementally
 
     rows = raw_rankings(spark, base_dir)
     target = run_path(spark, "incremental-target")
-    half = max(1, len(batch_bounds(rows)) // 2)
+    half = max(1, len(batch_spans(rows)) // 2)
     load_incrementally(spark, rows, target, max_batches=half)
     load_incrementally(spark, rows, target)
     return load_incrementally(spark, rows, target)

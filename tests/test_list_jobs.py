@@ -96,3 +96,17 @@ def test_current_rows_are_those_of_the_merge(spark, folder, rows):
     merged = profile_jobs.latest_revision_merge(spark, folder)
     assert merged.columns == CURRENT_COLUMNS
     assert {r.row_id for r in merged.collect()} == {r[0] for r in current(rows).values()}
+
+
+def test_peers_have_the_most_similar_figures(spark, folder, rows):
+    cleaned = {r.row_id: [r.pr_score, r.pr_rank, r.score] for r in cleaning_jobs.cleaned_table(spark, folder).collect()}
+    x = np.array(list(cleaned.values()))
+    x = np.floor((x - x.min(axis=0)) / np.ptp(x, axis=0) * 1000 + 0.5) / 1000
+    at = dict(zip(cleaned, (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)))
+    places = {key: at[r[0]] for key, r in current(rows).items()}
+    want = {}
+    for (i, year), a in places.items():
+        far = sorted((round(float(np.linalg.norm(a - b)), 8), j) for (j, y), b in places.items() if y == year and j != i)
+        want |= {(i, year, n + 1): (j, d) for n, (d, j) in enumerate(far[:5])}
+    got = list_jobs.peer_institutes(spark, folder).collect()
+    assert {(r.institute_id, r.year, r.position): (r.peer_id, round(r.distance, 8)) for r in got} == want

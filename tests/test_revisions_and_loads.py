@@ -50,6 +50,14 @@ def test_incremental_load_takes_rows_that_arrive_within_a_loaded_span(spark):
     assert sorted(r.row_id for r in full.collect()) == [1, 2, 3, 4, 5]
 
 
+def test_incremental_load_takes_late_rows_that_are_older_than_loaded_ones(spark):
+    rows = _rows(spark)
+    target = run_path(spark, "test-late-rows")
+    load_incrementally(spark, rows.where("row_id in (2, 4)"), target)
+    full = load_incrementally(spark, rows, target)
+    assert sorted(r.row_id for r in full.collect()) == [1, 2, 3, 4, 5]
+
+
 def test_incremental_load_resumes_without_duplicates(spark):
     rows = _rows(spark)
     target = run_path(spark, "test-incremental")
