@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rankwise.plans import cleaning_jobs, delivery_jobs, model_jobs
+from rankwise.plans import cleaning_jobs, delivery_jobs, model_jobs, profile_jobs
 from rankwise.session import output_path
 from rankwise.sources import store
 from tests import plain
@@ -167,3 +167,49 @@ def test_figures_are_repaired_by_the_known_ones(spark, tables):
             donor = plain.most_similar([r[i] for i in at], {d: [v[i] for i in at] for d, v in donors.items()})
         fixed = [v if ok else donors[donor][i] for i, (v, ok) in enumerate(zip(r, good[k]))]
         assert (list(got[k][1:5]), got[k].donor_id, got[k].year) == (fixed, donor, tables[1][k][7])
+
+
+def test_principal_components_of_the_cleaned_figures(spark, tables):
+    cleaned = {k: r[4:7] for k, (r, _) in plain.clean(tables[1]).items()}
+    x = np.array(list(cleaned.values()), float)
+    x = np.floor((x - x.min(axis=0)) / np.ptp(x, axis=0) * 1000 + 0.5) / 1000
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    _, axes = np.linalg.eigh(np.cov(z.T))
+    axes = axes[:, ::-1]
+    axes = axes * np.sign([next(v for v in a if abs(v) > 1e-6) for a in axes.T])
+    want = dict(zip(cleaned, z @ axes))
+    for job, k in ((model_jobs.pca_rankings, 3), (model_jobs.pca_scores, 2)):
+        got = {r.row_id: tuple(r)[1:] for r in job(spark, tables[0]).collect()}
+        assert set(got) == set(want)
+        for key, scores in got.items():
+            assert scores == pytest.approx(want[key][:k], abs=1e-6)
+
+
+def test_hidden_figures_are_repaired_from_the_other_rows(spark, tables):
+    known = tables[1]
+    whole = {k: r for k, (r, donor) in plain.clean(known).items() if donor is None}
+    donors = {k: r for k, r in whole.items() if k % 10 not in (3, 7)}
+    got = {r.column_name: tuple(r)[1:] for r in cleaning_jobs.imputation_holdout_error(spark, tables[0]).collect()}
+    for column, place, digit in (("score", 6, 3), ("pr_rank", 5, 7)):
+        hidden = {k: [-1.0 if i == place else v for i, v in enumerate(r)] for k, r in whole.items() if k % 10 == digit}
+        off = np.array([donors[plain.most_similar(r, donors)][place] - whole[k][place] for k, r in hidden.items()])
+        assert got.pop(column) == pytest.approx((len(off), np.abs(off).mean(), math.sqrt((off ** 2).mean())))
+    assert not got
+
+
+def test_estimates_keep_their_stated_errors(spark, tables):
+    rows = tables[1].values()
+    scores = {y: [r[6] for r in rows if r[7] == y and not plain.is_invalid(6, r[6])] for y in range(2017, 2022)}
+    got = profile_jobs.approx_score_quantiles(spark, tables[0]).collect()
+    assert sorted((r.year, r.p) for r in got) == [(y, p) for y in scores for p in (0.1, 0.25, 0.5, 0.75, 0.9)]
+    for r in got:
+        own = scores[r.year]
+        assert r.score_q in own
+        assert sum(s < r.score_q for s in own) <= (r.p + 0.01) * len(own)
+        assert sum(s <= r.score_q for s in own) >= (r.p - 0.01) * len(own)
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[7], r[3]), set()).add(r[0])
+    got = {(r.year, r.state): r.n_institutes for r in profile_jobs.approx_distinct_institutes(spark, tables[0]).collect()}
+    assert set(got) == set(groups)
+    assert sum(abs(got[g] - len(ids)) <= 0.02 * len(ids) for g, ids in groups.items()) >= 0.95 * len(groups)
