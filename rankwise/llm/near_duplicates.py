@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from rankwise.llm import shingles
 from rankwise.llm.graph import connected_components
+from rankwise.llm.joins import join_lookup
 from rankwise.llm.text import slices
 from rankwise.session import reliable_checkpoint
 
 #: 64 bands of 6 coordinates: two sets of similarity 0.75 share no band in 4 of a million cases.
 BANDS, ROWS = 64, 6
+#: About so many pairs of one node are compared in one task.
+NODE_PAIRS = 256
 
 
 def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,12 +49,24 @@ def _pairs(met: DataFrame) -> DataFrame:
     return met.where(close).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
+def _with_set(rows: DataFrame, pairs: DataFrame, sets: DataFrame, node: str, other: str) -> DataFrame:
+    """``rows``, one for each pair, with the shingles of their ``node``.
+
+    A node of very many pairs goes to several tasks, each with a share of them and a copy of its set.
+    """
+    parts = F.ceil(F.count("*") / NODE_PAIRS).cast("int").alias("parts")
+    busy = reliable_checkpoint(pairs.groupBy(node).agg(parts).where("parts > 1"))
+    n_parts = F.coalesce("parts", F.lit(1))
+    dealt = join_lookup(rows, busy, [node]).withColumn("part", F.pmod(F.hash(other), n_parts)).drop("parts")
+    own = join_lookup(sets.select(F.col("node").alias(node), F.col("shingles").alias(f"of_{node}")), busy, [node])
+    copies = own.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))).drop("parts")
+    return dealt.join(copies, [node, "part"]).drop("part")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have a similarity of 0.75 or more."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
-
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    pairs = reliable_checkpoint(pairs)
+    both = _with_set(_with_set(pairs, pairs, sets, "a", "b"), pairs, sets, "b", "a")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (both.withColumn("shared", shared)
             .where(100 * F.col("shared") >= 75 * (F.size("of_a") + F.size("of_b") - F.col("shared")))

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from rankwise.llm import near_duplicates as near
 from rankwise.llm import shingles
 from rankwise.llm.cover_tree import search
 from rankwise.llm.near_duplicates import near_duplicates
@@ -31,6 +32,14 @@ def test_groups_equal_all_pairs(docs, texts):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
 
 
+def test_a_node_of_many_pairs_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near, "NODE_PAIRS", 5)
+    words = [f"w{i}" for i in range(120)]
+    texts = [" ".join([*words[:i], "changed", *words[i:]]) for i in range(0, 120, 3)] + ["quite another text of some words"]
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: 0 if i < 40 else 40 for i in range(41)}
+
+
 def test_no_documents_and_no_ids(spark, no_docs):
     assert near_duplicates(no_docs).count() == 0
     rows = near_duplicates(spark.createDataFrame([(None, "a b c"), (None, "a b c")], "doc_id long, text string"))
