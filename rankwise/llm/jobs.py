@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.llm import (byte_network, byte_pairs, credentials, language, lexical_search, mixing, pieces,
@@ -44,8 +44,11 @@ def token_file_digest(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts of the fixed kinds, a digest of them, and all spans."""
     found = credentials.find_secrets(_documents(spark, data_dir))
-    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(credentials.KINDS[:credentials.BASE])]
+
+    def count(kind: int) -> Column:  # a second parameter of the lambda would get the span's position
+        return F.size(F.filter("base", lambda s: s.kind == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(credentials.KINDS[:credentials.BASE])]
     owned = F.size(F.filter("spans", credentials.owner_specific)).cast("long")
     return found.select("doc_id", *counts, F.sha2(credentials.span_list(F.col("base")), 256).alias("base_sha256"),
                         credentials.span_list(F.col("spans")).alias("spans"), owned.alias("n_owner_specific"))

@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import Counter
 from itertools import product
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rankwise.llm import byte_network, credentials, language, quality_rules, toxicity
+from rankwise.llm import byte_network, credentials, jobs, language, quality_rules, toxicity
 from tests.llm.conftest import prose
 
 
@@ -135,6 +136,19 @@ def test_secrets(spark, docs, no_docs):
     assert credentials.find_secrets(no_docs).count() == 0
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # Credentials made up for the test.
+    key, word, code = "AKIA" + "Q7" * 8, "token=abcdefgh1234", "0123456789abcdef"
+    rows = [(1, f"{code} {word} {key} {code}"), (2, key), (3, f"{word} {word}"), (4, None), (5, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'a' AS source").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in jobs.secret_spans(spark, str(tmp_path)).collect()}
+    assert {i: (r.n_assign, r.n_access, r.n_hex) for i, r in found.items()} == {
+        1: (1, 1, 2), 2: (0, 1, 0), 3: (2, 0, 0), 4: (0, 0, 0), 5: (0, 0, 0)}
+    listed = "hex:0:16,assign:17:35,access:36:56,hex:57:73"
+    assert found[1].spans == listed and found[1].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_private_keys_and_logins_are_covered_whole():
     # Keys and passwords made up for the test.
     body = "\n".join(["MIIEabc+/123" * 5] * 400)
