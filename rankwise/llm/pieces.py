@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,8 @@ SPACE = "▁"
 #: Words up to this length are segmented many at a time, so many that their lattices fit a CPU's cache.
 SHORT, AT_ONCE = 32, 1024
 N_BEST = 4
-#: About so many texts show how probable each piece is.
-SAMPLE_DOCS = 5000
+#: Distinct words that a task counts before it passes them on.
+WORDS_HELD = 500_000
 _NEVER = -1e30
 
 
@@ -198,25 +201,56 @@ def piece_model(path: str, scores: bytes | None = None) -> PieceModel:
     return once(PieceModel, path, scores)
 
 
+def _words(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Count the words of many texts; a word may come several times."""
+    model = piece_model(path)
+    counts: Counter[str] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    for batch in slices(batches):
+        for text in batch.column("text").to_pylist():
+            counts.update(model.words.cut(model.processor.normalize(text)))
+        if len(counts) > WORDS_HELD:
+            yield counted()
+            counts.clear()
+    yield counted()
+
+
+def _word_processor(path: str) -> Any:
+    """The model of a file for words that are normalized already."""
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+
+    with open(path, "rb") as file:
+        model = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    rules = model.normalizer_spec
+    rules.add_dummy_prefix = rules.remove_extra_whitespaces = False
+    rules.precompiled_charsmap = b""
+    return SentencePieceProcessor(model_proto=model.SerializeToString())
+
+
 def _count(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    processor = piece_model(path).processor
+    """Count the pieces of distinct words, each as often as the word occurs."""
+    processor = once(_word_processor, path)
     counts = np.zeros(processor.vocab_size(), np.int64)
-    for batch in slices(batches):
-        for ids in processor.encode(batch.column("text").to_pylist(), num_threads=1):
-            counts += np.bincount(ids, minlength=len(counts))
+    for batch in slices(batches, "word"):
+        found = processor.encode(batch.column("word").to_pylist(), num_threads=1)
+        ids = np.fromiter(chain.from_iterable(found), np.int64)
+        np.add.at(counts, ids, np.repeat(batch.column("n").to_numpy(), [len(f) for f in found]))
     used = np.flatnonzero(counts)
     yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["piece", "n"])
 
 
-def piece_scores(docs: DataFrame, path: str, n_docs: int = SAMPLE_DOCS) -> bytes:
-    """Log probability of each piece, as the model itself uses them in about ``n_docs`` texts.
+def piece_scores(docs: DataFrame, path: str) -> bytes:
+    """Log probability of each piece, as the model itself uses them in all texts of ``docs``.
 
-    A BPE model's own scores only rank its merges. Texts are chosen by their hashes and
-    copies count once, so the scores of a table are always the same. Pieces that don't occur count a tenth.
+    A BPE model's own scores only rank its merges. Copies of a text count once. Pieces do not
+    cross words, so each distinct word is encoded once. Pieces that don't occur count a tenth.
     """
-    step = max(1, docs.count() // n_docs)
-    sample = docs.select(F.col("text").cast("string").alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(step)) == 0)
-    found = sample.where("text is not null").distinct().mapInArrow(partial(_count, path=path), "piece long, n long").groupBy(
+    texts = docs.select(F.col("text").cast("string").alias("text")).where("text is not null").distinct()
+    words = texts.mapInArrow(partial(_words, path=path), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = words.mapInArrow(partial(_count, path=path), "piece long, n long").groupBy(
         "piece").agg(F.sum("n").alias("n")).collect()  # a row for each piece at most
     counts = np.full(PieceModel.size(path), 0.1)
     counts[[r.piece for r in found]] += [r.n for r in found]

@@ -119,3 +119,14 @@ def test_piece_scores_follow_use_and_save_ids(spark, docs, tokenizers, data_root
     model = pieces.piece_model(path)
     found = [r for r in pieces.encode_pieces(rows, path).collect() if r.text]
     assert sum(len(r.piece_ids) for r in found) <= sum(len(model.processor.encode(r.text)) for r in found)
+
+
+def test_piece_scores_count_every_text_once(spark, tokenizers):
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    texts = [f"row {i}  of\n\n {i * i} ▁ é{chr(0x4E00 + i % 500)}" for i in range(11_000)]
+    rows = spark.createDataFrame([(t,) for t in [*texts, *texts[:100], None, ""]], "text string")
+    processor = pieces.piece_model(path).processor
+    counts = np.full(processor.vocab_size(), 0.1)
+    for ids in processor.encode(texts):
+        np.add.at(counts, ids, 1)
+    assert np.frombuffer(pieces.piece_scores(rows, path)) == pytest.approx(np.log(counts / counts.sum()))
