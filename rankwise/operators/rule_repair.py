@@ -14,7 +14,6 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.operators.donor_cells import CELL_DONORS
 from rankwise.operators.donors import nearest_donor, vector_names
 from rankwise.session import reliable_checkpoint
 from rankwise.spec import KEY
@@ -60,7 +59,7 @@ def repair_by_rules(rows: DataFrame, rules: dict[str, ValidRange], keep: tuple[s
         return df.select(KEY, "_known", *[v.alias(n) for v, n in zip(values, vector_names(cols))])
 
     spread = donors.withColumn("_known", F.explode(F.array(*map(F.lit, sets)).cast("array<int>")))
-    found = nearest_donor(vectors(dirty), vectors(spread), cols, block_by=["_known"], cell_donors=CELL_DONORS)
+    found = nearest_donor(vectors(dirty), vectors(spread), cols, block_by=["_known"])
     fills = donors.select(F.col(KEY).alias("donor_id"), *[F.col(c).alias(f"_d_{c}") for c in cols])
     matched = found.select(KEY, "donor_id").join(fills, "donor_id")
     kinds = dict(rows.dtypes)

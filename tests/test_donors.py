@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankwise.operators import donor_cells
-from rankwise.operators.donors import nearest_donor, pick_best, vector_names
+from rankwise.operators.donors import _tile_shortlist, cosine_pairs, nearest_donor, pick_best, vector_names
 from rankwise.plans.cleaning import clean
 from rankwise.spec import VECTOR_COLUMNS
 from tests.helpers import golden
@@ -134,3 +134,39 @@ def test_approximate_search_is_close(spark):
     assert sorted(r.row_id for r in got) == sorted(want)
     close = [r.similarity >= want[r.row_id][1] - 1e-3 for r in got]
     assert sum(close) >= 0.95 * len(close)
+
+
+def test_all_pairs_write_no_row_twice(spark):
+    rows = _frame(spark, [(i, *[float(i % 7 + k) for k in range(len(NAMES))]) for i in range(60)]).checkpoint()
+    pairs = cosine_pairs(rows.where("row_id < 20"), rows.where("row_id >= 20"), dirty_block=5, donor_block=10)
+    assert "Generate" not in pairs._jdf.queryExecution().toString()
+    found = pairs.collect()
+    assert len({(r.row_id, r.donor_id) for r in found}) == len(found) == 20 * 40
+    assert all(r.similarity == pytest.approx(1) for r in found if (r.row_id - r.donor_id) % 7 == 0)
+
+
+def test_groups_have_cells_of_their_own(spark):
+    rng = np.random.default_rng(4)
+    rows = pd.DataFrame(rng.uniform(1, 50, (3_000, len(NAMES))), columns=NAMES)
+    rows["row_id"], rows["part"] = np.arange(3_000), np.where(np.arange(3_000) % 10, "large", "small")
+    cells = donor_cells.learn_cells(spark.createDataFrame(rows), NAMES, ["part"], cell_donors=200)
+    assert {group: c.depth for group, c in cells.items()} == {("large",): 3}
+
+
+def test_donors_too_alike_for_single_precision(spark):
+    # All cosines differ by less than 1e-7, and the nearest donor has the largest id.
+    base = np.full(len(NAMES), 1e5)
+    vals = [base + 10 * (40 - i) * np.eye(len(NAMES))[0] for i in range(40)]
+    found = _tile_shortlist(NAMES)(pd.DataFrame([(99, *base)], columns=["row_id", *NAMES]),
+                                   pd.DataFrame([(i, *v) for i, v in enumerate(vals)], columns=["row_id", *NAMES]))
+    assert 39 in set(found.donor_id)
+
+
+def test_branches_lead_to_all_near_cells():
+    rng = np.random.default_rng(6)
+    low = rng.normal(size=(7, 3))
+    high = low + rng.uniform(0, 0.5, (7, 3))
+    ids, units, reach = np.array([0, 1, 2, 4, 5, 6, 7]), rng.normal(size=(50, 3)), rng.uniform(0, 2, 50)
+    gaps = np.maximum(np.maximum(low - units[:, None], units[:, None] - high), 0)
+    want = {(i, ids[j]) for i, j in zip(*np.nonzero((gaps ** 2).sum(2) <= reach[:, None]))}
+    assert set(zip(*donor_cells.Boxes(3, ids, low, high).within(units, reach))) == want
