@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from rankwise.functions.validity import any_true
 from rankwise.operators.donor_cells import CELL_DONORS, WHOLE, cell_boxes, cell_of, learn_cells, promising_cells
-from rankwise.session import reliable_checkpoint
+from rankwise.session import stored
 from rankwise.spec import VECTOR_COLUMNS
 
 # Two scores closer than this are a tie, won by the smaller donor key.
@@ -220,14 +220,14 @@ def _search_cells(d: DataFrame, c: DataFrame, gcols: list[str], cell_donors: int
     """Search each row's own cell of donors first, then those cells whose bound can beat what it found."""
     cells = learn_cells(c, names, gcols, cell_donors)
     place = cell_of(cells, names, gcols) if cells else F.lit(WHOLE)
-    d = reliable_checkpoint(d.select("row_id", *gcols, *names, place.alias("_cell")))
-    c = reliable_checkpoint(c.select("row_id", *gcols, *names, place.alias("_cell")))
+    d = stored(d.select("row_id", *gcols, *names, place.alias("_cell")))
+    c = stored(c.select("row_id", *gcols, *names, place.alias("_cell")))
     sizes = ([*gcols, "_cell"], names, dirty_block, donor_block, approximate)
-    first = reliable_checkpoint(_search_groups(d, c, *sizes))
+    first = stored(_search_groups(d, c, *sizes))
     if not cells:
         return first
     split = d.where(F.col("_cell") != WHOLE).join(first.select("row_id", "similarity"), "row_id", "left")
-    rest = reliable_checkpoint(promising_cells(split, names, gcols, cell_boxes(c, cells, names, gcols)))
+    rest = stored(promising_cells(split, names, gcols, cell_boxes(c, cells, names, gcols)))
     return pick_best(first.unionByName(_search_groups(rest, c, *sizes)))
 
 
@@ -258,7 +258,7 @@ def nearest_donor(dirty: DataFrame, donors: DataFrame, cols: list[str] = VECTOR_
         grouped = ~any_true([F.col(g).isNull() for g in gcols])
         d, c = d.where(grouped), c.where(grouped)
     # Identical donor vectors score identically; the smallest key would win anyway.
-    c = reliable_checkpoint(c.groupBy(*gcols, *names).agg(F.min("row_id").alias("row_id")))
+    c = stored(c.groupBy(*gcols, *names).agg(F.min("row_id").alias("row_id")))
     zero = _norm_sq(cols) == 0
     best = _search_cells(d.where(~zero), c, gcols, cell_donors, names, dirty_block, donor_block, approximate)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankwise.session import reliable_checkpoint
+from rankwise.session import stored
 from rankwise.spec import KEY
 
 # Dictionaries up to this many entries are broadcast when applied; larger ones are
@@ -28,12 +28,12 @@ def dense_positions(df: DataFrame, order: list, group: str | None = None,
     """Number rows 0, 1, 2, ... in ``order`` (restarting per ``group`` if given).
 
     The sort range-partitions the data; each row's position is its partition's
-    offset plus its place inside the partition. The sorted result is checkpointed
+    offset plus its place inside the partition. The sorted result is stored
     so both passes see the same partitions.
     """
     sort_keys = ([F.col(group)] if group else []) + list(order)
     ranked = df.orderBy(*sort_keys).withColumn("_mid", F.monotonically_increasing_id())
-    ranked = reliable_checkpoint(ranked)
+    ranked = stored(ranked)
     ranked = ranked.withColumns({
         "_part": F.shiftright(F.col("_mid"), _POS_BITS),
         "_inpart": F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rankwise.operators.donors import nearest_donor
 from rankwise.operators.repair import donor_fill, donor_rows, encode_rankings, merge_repaired
-from rankwise.session import reliable_checkpoint
+from rankwise.session import stored
+from rankwise.spec import KEY, NUMBER_COLUMNS, TEXT_COLUMNS
 
 
 @dataclass
@@ -20,8 +21,10 @@ class Cleaning:
 
 
 def encoded_rankings(rows: DataFrame, dictionaries: DataFrame | None = None) -> DataFrame:
-    """Encoded rows, checkpointed: every later stage reads them more than once."""
-    return reliable_checkpoint(encode_rankings(rows, dictionaries=dictionaries))
+    """Encoded rows, stored: every later stage reads them more than once."""
+    if dictionaries is None:  # read once to fit them and once to apply them
+        rows = stored(rows.select(KEY, *TEXT_COLUMNS, *NUMBER_COLUMNS))
+    return stored(encode_rankings(rows, dictionaries=dictionaries))
 
 
 def dirty_part(encoded: DataFrame) -> DataFrame:
@@ -45,5 +48,5 @@ def clean(rows: DataFrame, checkpoint: bool = True, dictionaries: DataFrame | No
     matches = match_donors(encoded)
     cleaned = merge_repaired(donor_rows(encoded), donor_fill(encoded, matches))
     if checkpoint:
-        cleaned = reliable_checkpoint(cleaned)
+        cleaned = stored(cleaned)
     return Cleaning(encoded, matches, cleaned)
