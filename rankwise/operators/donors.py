@@ -39,8 +39,9 @@ DIRTY_BLOCK = 2048
 DONOR_BLOCK = 16384
 # Scores that a task holds at a time; so few stay in a CPU's cache.
 CHUNK = 1 << 18
-# Pairs that a task compares at least, if there are so many.
-TASK_PAIRS = 16_000_000
+# Pairs that a task compares at least, and those that make its fixed costs small. Small searches
+# use the lower number, so that every core has work.
+TASK_PAIRS, LARGE_TASK_PAIRS = 16_000_000, 160_000_000
 MAX_TILE_TASKS = 20_000
 MAX_BROADCAST_GROUPS = 100_000
 
@@ -186,6 +187,12 @@ def pick_best(candidates: DataFrame, eps: float = TIE_EPS) -> DataFrame:
             .select("row_id", "_m.donor_id", "_m.similarity"))
 
 
+def task_count(tiles: int, pairs: int, cores: int) -> int:
+    """Tasks for a search: four for each core, or more if they would pass LARGE_TASK_PAIRS."""
+    wanted = max(4 * cores, -(-pairs // LARGE_TASK_PAIRS))
+    return max(1, min(tiles, wanted, -(-pairs // TASK_PAIRS), MAX_TILE_TASKS))
+
+
 def _search_groups(d: DataFrame, c: DataFrame, gcols: list[str], names: list[str], dirty_block: int,
                    donor_block: int, approximate: bool) -> DataFrame:
     """Compare every row with all donors of its group, in tiles, and keep the best of each."""
@@ -203,11 +210,9 @@ def _search_groups(d: DataFrame, c: DataFrame, gcols: list[str], names: list[str
              .withColumn("_j", F.pmod(F.xxhash64("row_id"), F.col("_J")).cast("int"))
              .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_I") - 1))))
     keys = [*gcols, "_i", "_j"]
-    # One task per full tile, and small tiles together: their inputs are small for their
-    # work, so adaptive coalescing would serialize them. Both sides share this
+    # Tiles have small inputs for their work, so adaptive coalescing would serialize them. Both sides share this
     # partitioning, so the co-group adds no further shuffle.
-    tasks = min(stats["tiles"] or 1, -(-(stats["pairs"] or 1) // TASK_PAIRS))
-    parts = int(min(tasks, MAX_TILE_TASKS))
+    parts = task_count(stats["tiles"] or 1, stats["pairs"] or 1, d.sparkSession.sparkContext.defaultParallelism)
     d_rep = d_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
     c_rep = c_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
     shortlist = (d_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys))

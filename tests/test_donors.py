@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankwise.operators import donor_cells
-from rankwise.operators.donors import _tile_shortlist, cosine_pairs, nearest_donor, pick_best, vector_names
+from rankwise.operators.donors import _tile_shortlist, cosine_pairs, nearest_donor, pick_best, task_count, vector_names
 from rankwise.plans.cleaning import clean
 from rankwise.spec import VECTOR_COLUMNS
 from tests.helpers import golden
@@ -170,3 +170,9 @@ def test_branches_lead_to_all_near_cells():
     gaps = np.maximum(np.maximum(low - units[:, None], units[:, None] - high), 0)
     want = {(i, ids[j]) for i, j in zip(*np.nonzero((gaps ** 2).sum(2) <= reach[:, None]))}
     assert set(zip(*donor_cells.Boxes(3, ids, low, high).within(units, reach))) == want
+
+
+@pytest.mark.parametrize("tiles, pairs, tasks", [
+    (1, 10, 1), (5, 10 ** 9, 5), (4000, 174_000_000, 11), (4000, 14_000_000_000, 88), (10 ** 6, 10 ** 13, 20_000)])
+def test_large_searches_use_few_long_tasks(tiles, pairs, tasks):
+    assert task_count(tiles, pairs, cores=8) == tasks
