@@ -31,8 +31,8 @@ from rankwise.session import reliable_checkpoint, run_path
 PAIR = 1 << 20
 #: Counts of pairs that make up more than one in so many of all links are sent to every executor.
 COMMON_PAIRS = 1 << 18
-#: Distinct words that a process remembers, and new words that are encoded as one text.
-ROOM_WORDS, WORDS_AT_ONCE = 700_000, 50
+#: Distinct words that a process remembers, new words that it aligns at a time, and those encoded as one text.
+ROOM_WORDS, NEW_WORDS, WORDS_AT_ONCE = 400_000, 5000, 50
 
 # White space, a carriage return, which may end a token, and all else.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -173,7 +173,9 @@ class Aligner:
         try:
             found = [list(map(self.known.__getitem__, self.cut(" " + t))) if t else [] for t in texts]
             if len(self.known) > before:
-                self.learn(list(islice(self.known, before, None)))
+                new = list(islice(self.known, before, None))
+                for start in range(0, len(new), NEW_WORDS):
+                    self.learn(new[start:start + NEW_WORDS])
         except BaseException:
             self.clear()  # words that have a number but no groups yet
             raise

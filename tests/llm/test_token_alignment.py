@@ -91,3 +91,12 @@ def test_links_are_rated_by_all_documents(docs, no_docs, texts, paths, plain, mo
         assert r.n_best == sum(held[p] == top[p[0]] for p in links)
         assert r.count_sum == sum(held[p] for p in links)
     assert token_alignment.rate_links(token_alignment.align_tokens(no_docs, *paths)).count() == 0
+
+
+def test_new_words_are_aligned_some_at_a_time(paths, monkeypatch):
+    aligner, sizes = token_alignment.Aligner(*paths), []
+    learn = aligner.learn
+    monkeypatch.setattr(aligner, "learn", lambda words: (sizes.append(len(words)), learn(words)))
+    text = " ".join(f"w{i}" for i in range(12_000))
+    (words,) = aligner.words([text])
+    assert len(words) == len(aligner.groups) == 12_000 and max(sizes) <= 5000
