@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from rankwise.session import stored
 from rankwise.spec import KEY
 
-# Dictionaries up to this many entries are broadcast when applied; larger ones are
-# joined by a shuffle, where adaptive skew handling splits hot values.
+# Dictionaries up to this many entries are broadcast when applied; larger ones are hashed and
+# joined by a shuffle that sorts neither side, where adaptive skew handling splits hot values.
 BROADCAST_DICTIONARY_ROWS = 200_000
 
 _POS_BITS = 33
@@ -86,7 +86,7 @@ def apply_dictionaries(df: DataFrame, dictionaries: DataFrame, cols: list[str],
     for c in cols:
         d = (dictionaries.where(F.col("column_name") == c)
              .select(F.col("value").alias(f"_v_{c}"), F.col("idx").alias(f"{c}{suffix}")))
-        side = F.broadcast(d) if sizes.get(c, 0) <= BROADCAST_DICTIONARY_ROWS else d
+        side = F.broadcast(d) if sizes.get(c, 0) <= BROADCAST_DICTIONARY_ROWS else d.hint("shuffle_hash")
         out = out.join(side, out[c].cast("string") == side[f"_v_{c}"], "left").drop(f"_v_{c}")
         if handle_invalid == "size":
             unknown = F.when(F.col(c).isNotNull(), F.lit(float(sizes.get(c, 0))))

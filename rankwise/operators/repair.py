@@ -11,28 +11,38 @@ from rankwise.operators.encoding import apply_dictionaries, fit_dictionaries
 from rankwise.spec import INT_COLUMNS, KEY, NUMBER_COLUMNS, TEXT_COLUMNS, VECTOR_COLUMNS
 
 
-def encode_rankings(rows: DataFrame, sentinel: float | None = -1.0,
-                    dictionaries: DataFrame | None = None) -> DataFrame:
-    """Index the text columns and flag every invalid cell.
+def encode_text(rows: DataFrame, dictionaries: DataFrame | None = None) -> DataFrame:
+    """row_id, the four text columns' indices (NULL for NULL text) and the five numeric columns.
 
     Given ``dictionaries`` may lack some text, which then gets the dictionary's size as index.
-
-    ``rows`` holds one row per row_id. The result has row_id, the four text
-    columns and their ``_idx`` codes, the five numeric columns, ``bad_<col>`` for
-    each vector column, ``v_<col>`` (the similarity vector, sentinel in invalid
-    cells) and ``dirty``.
     """
     if dictionaries is None:
         dictionaries = fit_dictionaries(rows, TEXT_COLUMNS)
     enc = apply_dictionaries(rows.select(KEY, *TEXT_COLUMNS, *NUMBER_COLUMNS),
                              dictionaries, TEXT_COLUMNS, handle_invalid="size")
-    flags = {f"bad_{t}_idx": is_invalid(t, sentinel) for t in TEXT_COLUMNS}
-    flags.update({f"bad_{c}": is_invalid(c, sentinel) for c in NUMBER_COLUMNS})
-    enc = enc.withColumns(flags)
+    return enc.select(KEY, *VECTOR_COLUMNS)
+
+
+def mark_invalid(encoded: DataFrame, sentinel: float | None = -1.0) -> DataFrame:
+    """Add ``bad_<col>`` for each vector column, ``dirty``, and the vector ``v_<col>``.
+
+    The vector has the sentinel in invalid cells. All of it follows from the row alone, so it
+    need not be stored.
+    """
+    enc = encoded.withColumns({f"bad_{c}": is_invalid(c, sentinel) for c in VECTOR_COLUMNS})
     enc = enc.withColumn("dirty", any_true([F.col(f"bad_{c}") for c in VECTOR_COLUMNS]))
     return with_vector(enc, VECTOR_COLUMNS, sentinel)
 
 
+def encode_rankings(rows: DataFrame, sentinel: float | None = -1.0,
+                    dictionaries: DataFrame | None = None) -> DataFrame:
+    """Index the text columns (``encode_text``) and flag every invalid cell (``mark_invalid``).
+
+    ``rows`` holds one row per row_id.
+    """
+    return mark_invalid(encode_text(rows, dictionaries), sentinel)
+
+
 def _typed(c: str, value):
     return value.cast("int") if c in INT_COLUMNS else value.cast("double")
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.operators.donors import nearest_donor
-from rankwise.operators.repair import donor_fill, donor_rows, encode_rankings, merge_repaired
+from rankwise.operators.repair import donor_fill, donor_rows, encode_text, mark_invalid, merge_repaired
 from rankwise.session import stored
-from rankwise.spec import KEY, NUMBER_COLUMNS, TEXT_COLUMNS
 
 
 @dataclass
@@ -21,10 +20,11 @@ class Cleaning:
 
 
 def encoded_rankings(rows: DataFrame, dictionaries: DataFrame | None = None) -> DataFrame:
-    """Encoded rows, stored: every later stage reads them more than once."""
-    if dictionaries is None:  # read once to fit them and once to apply them
-        rows = stored(rows.select(KEY, *TEXT_COLUMNS, *NUMBER_COLUMNS))
-    return stored(encode_rankings(rows, dictionaries=dictionaries))
+    """Encoded rows, stored: every later stage reads them more than once.
+
+    Without ``dictionaries``, ``rows`` are read once to fit them and once to apply them.
+    """
+    return mark_invalid(stored(encode_text(rows, dictionaries)))
 
 
 def dirty_part(encoded: DataFrame) -> DataFrame:

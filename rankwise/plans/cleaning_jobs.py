@@ -20,12 +20,12 @@ from rankwise.plans.cleaning import clean, dirty_part, donor_part, encoded_ranki
 from rankwise.session import output_path, run_path
 from rankwise.sources import store
 from rankwise.sources.csv_io import write_csv
-from rankwise.sources.tables import raw_rankings, rankings
+from rankwise.sources.tables import raw_rankings, rankings, wide_rankings
 from rankwise.spec import CLEAN_COLUMNS, INDEX_COLUMNS, KEY, TEXT_COLUMNS
 
 
 def cleaned_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean(rankings(spark, base_dir)).cleaned
+    return clean(wide_rankings(spark, base_dir)).cleaned
 
 
 def invalidate_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,18 +79,18 @@ def string_index_many(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cosine_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every dirty row against every donor row, with the exact cosine."""
-    enc = encoded_rankings(rankings(spark, base_dir))
+    enc = encoded_rankings(wide_rankings(spark, base_dir))
     return pair_scores(dirty_part(enc), donor_part(enc))
 
 
 def nearest_donor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return match_donors(encoded_rankings(rankings(spark, base_dir)))
+    return match_donors(encoded_rankings(wide_rankings(spark, base_dir)))
 
 
 def nearest_donor_within_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Donors limited to rows with the same stored state text; NULL when none."""
-    enc = encoded_rankings(rankings(spark, base_dir))
-    found = match_donors(enc, block_by=["state"])
+    enc = encoded_rankings(wide_rankings(spark, base_dir))
+    found = match_donors(enc, block_by=["state_idx"])
     return (dirty_part(enc).select(KEY).join(found, KEY, "left")
             .select(KEY, "donor_id", "similarity"))
 
@@ -101,7 +101,7 @@ def nearest_donor_within_year(spark: SparkSession, base_dir: str) -> DataFrame:
     Blocking by year divides the search cost by about the number of years and keeps
     a repaired value from the same ranking round.
     """
-    enc = encoded_rankings(rankings(spark, base_dir))
+    enc = encoded_rankings(wide_rankings(spark, base_dir))
     found = match_donors(enc, block_by=["year"])
     return (dirty_part(enc).select(KEY).join(found, KEY, "left")
             .select(KEY, "donor_id", "similarity"))
@@ -109,18 +109,18 @@ def nearest_donor_within_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_nearest_donor(spark: SparkSession, base_dir: str) -> DataFrame:
     """A near-best donor per dirty row, ranked in single precision."""
-    enc = encoded_rankings(rankings(spark, base_dir))
+    enc = encoded_rankings(wide_rankings(spark, base_dir))
     return donor_search(dirty_part(enc), donor_part(enc), approximate=True)
 
 
 def donor_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repaired dirty rows only."""
-    enc = encoded_rankings(rankings(spark, base_dir))
+    enc = encoded_rankings(wide_rankings(spark, base_dir))
     return fill_from_donors(enc, match_donors(enc))
 
 
 def merge_repaired(spark: SparkSession, base_dir: str) -> DataFrame:
-    enc = encoded_rankings(rankings(spark, base_dir))
+    enc = encoded_rankings(wide_rankings(spark, base_dir))
     return union_repaired(donor_rows(enc), fill_from_donors(enc, match_donors(enc)))
 
 
@@ -131,8 +131,7 @@ def clean_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     for each task) in place of the last run's, writes a hand-off copy to a new path (failing
     if it exists), and returns the cleaned table.
     """
-    rows = rankings(spark, base_dir)
-    result = clean(rows)
+    result = clean(wide_rankings(spark, base_dir))
     out = run_path(spark, "cleaned")
     ops.null_counts(raw_rankings(spark, base_dir)).write.parquet(f"{out}/null_counts_input")
     ops.null_counts(result.cleaned).write.parquet(f"{out}/null_counts_output")
@@ -172,13 +171,13 @@ def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def donor_reuse_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = match_donors(encoded_rankings(rankings(spark, base_dir)))
+    m = match_donors(encoded_rankings(wide_rankings(spark, base_dir)))
     return m.groupBy("donor_id").agg(F.count("*").alias("n_repaired"))
 
 
 def preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` cleaned rows by row_id (a top-k, not a sample)."""
-    encoded = encoded_rankings(rankings(spark, base_dir))
+    encoded = encoded_rankings(wide_rankings(spark, base_dir))
     first = encoded.select(KEY).orderBy(KEY).limit(n)
     last = first.agg(F.max(KEY)).first()[0]
     shown = F.col(KEY) <= F.lit(last)
@@ -194,7 +193,7 @@ def imputation_holdout_error(spark: SparkSession, base_dir: str) -> DataFrame:
     perception rank; the remaining donor rows are the donors. Indices come from all
     rows, and the similarity vector and tie rule are those of the cleaning job.
     """
-    enc = encoded_rankings(rankings(spark, base_dir))
+    enc = encoded_rankings(wide_rankings(spark, base_dir))
     pool = donor_part(enc)
     digit = F.col(KEY) % 10
     masked_col = F.when(digit == 3, F.lit("score")).when(digit == 7, F.lit("pr_rank"))

@@ -19,7 +19,7 @@ from rankwise.plans.modeling import model_frame
 from rankwise.session import output_path, reliable_checkpoint, run_path
 from rankwise.sources import store
 from rankwise.sources.csv_io import write_csv
-from rankwise.sources.tables import rankings
+from rankwise.sources.tables import rankings, wide_rankings
 from rankwise.spec import (CLEAN_COLUMNS, FEATURE_COLUMNS, FEATURE_SOURCES, KEY, LABEL, RANKING_COLUMNS, SENTINEL,
                            TEXT_COLUMNS, VECTOR_COLUMNS)
 
@@ -92,7 +92,7 @@ def delivered_features(spark: SparkSession, rows: DataFrame, path: str) -> DataF
 def score_new_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict the year of newly delivered rows with the saved and reloaded linear model."""
     path, out = run_path(spark, "year-model"), run_path(spark, "new-scores")
-    save_linear_model(spark, rankings(spark, base_dir), path)
+    save_linear_model(spark, wide_rankings(spark, base_dir), path)
     rows = delivered_features(spark, _delivered(spark, base_dir), path)
     rows.select(F.col(KEY).alias("line_id"), LABEL, _predicted(store.read_current(spark, f"{path}/model")).alias("prediction"),
                 "donor_id").write.parquet(out)
@@ -106,7 +106,7 @@ def retrain_with_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     becomes the newest snapshot of the saved one; otherwise that stays as it is.
     """
     path = run_path(spark, "year-model")
-    save_linear_model(spark, rankings(spark, base_dir), path)
+    save_linear_model(spark, wide_rankings(spark, base_dir), path)
     new = delivered_features(spark, _delivered(spark, base_dir), path).where(F.col(LABEL) != int(SENTINEL))
     new = reliable_checkpoint(new.dropna(subset=FEATURE_COLUMNS).select(
         F.col(LABEL).cast("double").alias("label"), *FEATURE_COLUMNS, is_train().alias("is_train")))

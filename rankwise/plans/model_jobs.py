@@ -21,7 +21,7 @@ from rankwise.plans.modeling import (evaluate, evaluation_row, minmax_train_only
 from rankwise.session import output_path, reliable_checkpoint, run_path
 from rankwise.sources import store
 from rankwise.sources.csv_io import write_csv
-from rankwise.sources.tables import rankings, raw_rankings
+from rankwise.sources.tables import rankings, raw_rankings, wide_rankings
 from rankwise.spec import (FEATURE_COLUMNS, FEATURE_TERMS, KEY, LABEL, NUMBER_COLUMNS,
                            PCA_COLUMNS)
 
@@ -225,7 +225,7 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean once, then fit both models as reusable units on one split."""
     from rankwise.operators.cleaning import null_counts
 
-    cleaned = clean(rankings(spark, base_dir)).cleaned
+    cleaned = clean(wide_rankings(spark, base_dir)).cleaned
     null_counts(cleaned).write.parquet(run_path(spark, "cleaned-null-counts"))
     scaled = scaled_features(cleaned).select(
         KEY, *FEATURE_COLUMNS, F.col(LABEL).cast("double").alias("label"),

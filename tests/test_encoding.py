@@ -2,6 +2,7 @@ import random
 
 import pandas as pd
 
+from rankwise.operators import encoding
 from rankwise.operators.encoding import apply_dictionaries, fit_dictionaries, string_index
 
 
@@ -33,3 +34,11 @@ def test_apply_keeps_null_and_case(spark):
     d = fit_dictionaries(df, ["t"])
     out = {r.row_id: r.t_idx for r in apply_dictionaries(df, d, ["t"]).collect()}
     assert out == {1: 0.0, 4: 0.0, 2: 1.0, 3: None}
+
+
+def test_large_dictionaries_are_joined_without_sorting(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "BROADCAST_DICTIONARY_ROWS", 1)
+    rows = spark.createDataFrame([(1, "b"), (2, "a"), (3, "b"), (4, None)], "row_id long, city string")
+    coded = encoding.string_index_many(rows, ["city"])
+    assert {r.row_id: r.city_idx for r in coded.collect()} == {1: 0.0, 2: 1.0, 3: 0.0, 4: None}
+    assert "ShuffledHashJoin" in coded._jdf.queryExecution().toString()
