@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from rankwise.llm.once import once
 from rankwise.llm.text import mix, slices
 from rankwise.llm.word_codes import WordCodes, gather
+from rankwise.session import stored
+from rankwise.sources.tables import BROADCAST_KEYS
 
 SPACE = "▁"
 #: Words up to this length are segmented many at a time, so many that their lattices fit a CPU's cache.
@@ -60,8 +62,13 @@ class PieceModel:
         self.hashes = hashes[order]
         self.piece_ids = np.array([i for i, _ in self.pieces.values()])[order]
         self.piece_scores = np.array([s for _, s in self.pieces.values()])[order]
+        #: For the first 20 bits of a hash, whether a piece has them, and the first such piece.
         self.near = np.zeros(1 << 20, bool)
         self.near[self.hashes >> np.uint64(44)] = True
+        self.first = np.searchsorted(self.hashes >> np.uint64(44), np.arange(1 << 20, dtype=np.uint64)).astype(np.int32)
+        self.crowded = int(np.bincount((self.hashes >> np.uint64(44)).astype(np.int64)).max())
+        #: Words that leave a text open come back in others.
+        self.choices = lru_cache(1 << 14)(self.n_best)
 
     @staticmethod
     def size(path: str) -> int:
@@ -153,7 +160,10 @@ class PieceModel:
             h = mix(rolling)
             start, word = np.nonzero(self.near[h >> np.uint64(44)] & (letter[:width - k + 1] + k <= sizes))
             wanted = h[start, word]
-            spot = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            spot = self.first[wanted >> np.uint64(44)]
+            for _ in range(1, self.crowded):
+                low = np.flatnonzero(self.hashes[spot] < wanted)
+                spot[low] = np.minimum(spot[low] + 1, len(self.hashes) - 1)
             hit = self.hashes[spot] == wanted
             score[k, start[hit], word[hit]] = self.piece_scores[spot[hit]]
             piece[k, start[hit], word[hit]] = self.piece_ids[spot[hit]]
@@ -242,14 +252,27 @@ def _count(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
     yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["piece", "n"])
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each text of ``docs`` once, without null.
+
+    Only texts whose hash repeats are shuffled and compared; all others are read where they are.
+    """
+    texts = docs.select(F.col("text").cast("string").alias("text")).where("text is not null")
+    hashed = texts.withColumn("_hash", F.xxhash64("text"))
+    repeated = stored(hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash"))
+    if repeated.count() > BROADCAST_KEYS:
+        return texts.distinct()
+    copies = hashed.join(F.broadcast(repeated), "_hash", "left_semi").select("text").distinct()
+    return hashed.join(F.broadcast(repeated), "_hash", "left_anti").select("text").unionByName(copies)
+
+
 def piece_scores(docs: DataFrame, path: str) -> bytes:
     """Log probability of each piece, as the model itself uses them in all texts of ``docs``.
 
     A BPE model's own scores only rank its merges. Copies of a text count once. Pieces do not
     cross words, so each distinct word is encoded once. Pieces that don't occur count a tenth.
     """
-    texts = docs.select(F.col("text").cast("string").alias("text")).where("text is not null").distinct()
-    words = texts.mapInArrow(partial(_words, path=path), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = distinct_texts(docs).mapInArrow(partial(_words, path=path), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     found = words.mapInArrow(partial(_count, path=path), "piece long, n long").groupBy(
         "piece").agg(F.sum("n").alias("n")).collect()  # a row for each piece at most
     counts = np.full(PieceModel.size(path), 0.1)
@@ -266,7 +289,6 @@ def encode_texts(texts: list[str], model: PieceModel, n: int) -> Iterator[tuple[
     segmentation can differ in the n best ones of a text. Of a word's equally good
     segmentations any may be its best one, so that one is left out by its ids, not its rank.
     """
-    second = lru_cache(1 << 16)(model.n_best)
     for words, places in model.words.learn([model.processor.normalize(t) if t else "" for t in texts]):
         lengths, loss = model.words.lengths[places], model.words.figures[places]
         wanted = min(n - 1, len(words))
@@ -274,7 +296,7 @@ def encode_texts(texts: list[str], model: PieceModel, n: int) -> Iterator[tuple[
         starts = np.cumsum(lengths) - lengths
         ranked: list[tuple[float, tuple]] = [(0.0, ())]
         for w in sorted(open_words):
-            choices, best = second(words[w], n), model.words.ids(places[w:w + 1]).tolist()
+            choices, best = model.choices(words[w], n), model.words.ids(places[w:w + 1]).tolist()
             top = choices[0][0]
             changes = [(0.0, ())] + [(max(0.0, top - score), ((w, ids),)) for score, ids in choices if ids != best]
             ranked = heapq.nsmallest(n, ((lost + more, edits + change) for lost, edits in ranked

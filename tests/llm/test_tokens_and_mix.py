@@ -130,3 +130,12 @@ def test_piece_scores_count_every_text_once(spark, tokenizers):
     for ids in processor.encode(texts):
         np.add.at(counts, ids, 1)
     assert np.frombuffer(pieces.piece_scores(rows, path)) == pytest.approx(np.log(counts / counts.sum()))
+
+
+def test_only_repeated_texts_are_shuffled(spark, tmp_path):
+    rows = [(f"text {i % 90}",) for i in range(100)] + [(None,), ("",)]
+    spark.createDataFrame(rows, "text string").write.parquet(f"{tmp_path}/rows")
+    texts = pieces.distinct_texts(spark.read.parquet(f"{tmp_path}/rows"))
+    assert sorted(r.text for r in texts.collect()) == sorted({text for text, in rows if text is not None})
+    whole = texts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in whole and "Aggregate" not in whole.split("Join LeftAnti")[0]
