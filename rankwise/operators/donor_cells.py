@@ -155,13 +155,13 @@ def promising_cells(rows: DataFrame, names: list[str], groups: list[str], boxes:
     """Each row once for every further cell that may hold a donor as similar as the best so far.
 
     ``rows`` has row_id, the vector, its own ``_cell`` and ``similarity``, the best found there
-    (NULL if that cell is empty). The result has row_id, the vector and the other ``_cell``.
+    (-1 if that cell is empty). The result has the same columns, with the other ``_cell``.
     Where ``groups`` names columns, only cells of a row's own group count.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             units = unit_vectors(batch[names].to_numpy(np.float64))
-            reach = 2 - 2 * batch["similarity"].fillna(-1.0).to_numpy() + SLACK
+            reach = 2 - 2 * batch["similarity"].to_numpy() + SLACK
             own = batch["_cell"].to_numpy()
             for group, members in _by_group(batch, groups):
                 if group not in boxes:
@@ -172,7 +172,7 @@ def promising_cells(rows: DataFrame, names: list[str], groups: list[str], boxes:
                     row, cell = boxes[group].within(units[at], reach[at])
                     row, cell = at[row], cell.astype(np.int32)
                     other = cell != own[row]
-                    yield batch[["row_id", *groups, *names]].iloc[row[other]].assign(_cell=cell[other])
+                    yield batch[["row_id", *groups, *names, "similarity"]].iloc[row[other]].assign(_cell=cell[other])
 
-    kept = rows.select("row_id", *groups, *names, "_cell", "similarity")
-    return kept.mapInPandas(run, kept.drop("_cell", "similarity").withColumn("_cell", F.lit(0)).schema)
+    kept = rows.select("row_id", *groups, *names, "similarity", "_cell")
+    return kept.mapInPandas(run, kept.schema)

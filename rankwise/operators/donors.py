@@ -22,6 +22,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,29 +100,31 @@ def _exact_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def _tile_shortlist(names: list[str], approximate: bool = False):
+def _tile_shortlist(names: list[str], approximate: bool = False, known: bool = False):
     """Tile task.
 
     Exact mode ranks by a product of unit vectors, whose error is far below SHORTLIST_SLACK.
     Donors within a hair of the row's best are scored again exactly (fixed summation order)
     and leave the tile. Many donors of a large table are closer together than single
-    precision can tell. Approximate mode uses it and keeps its winner only.
+    precision can tell. Approximate mode uses it and keeps its winner only. If ``known``, the
+    rows come with the best ``similarity`` found elsewhere, and donors that can't match it are left out.
     """
-    def run(dirty: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
-        if dirty.empty or donors.empty:
+    def run(dirty: pd.DataFrame | pa.Table, donors: pd.DataFrame | pa.Table) -> pd.DataFrame:
+        if not len(dirty) or not len(donors):
             return pd.DataFrame({"row_id": pd.Series([], dtype="int64"),
                                  "donor_id": pd.Series([], dtype="int64"),
                                  "similarity": pd.Series([], dtype="float64")})
-        d = dirty[names].to_numpy(dtype=np.float64)
-        c = donors[names].to_numpy(dtype=np.float64)
-        d_ids = dirty["row_id"].to_numpy(dtype=np.int64)
-        c_ids = donors["row_id"].to_numpy(dtype=np.int64)
+        d, c = (np.column_stack([np.asarray(side[n], np.float64) for n in names]) for side in (dirty, donors))
+        d_ids, c_ids = (np.asarray(side["row_id"], np.int64) for side in (dirty, donors))
         dn = np.sqrt(np.einsum("ij,ij->i", d, d))
         cn = np.sqrt(np.einsum("ij,ij->i", c, c))
         kind = np.float32 if approximate else np.float64
         du = (d / np.where(dn == 0, 1.0, dn)[:, None]).astype(kind)
         cu_t = np.ascontiguousarray((c / np.where(cn == 0, 1.0, cn)[:, None]).astype(kind).T)
         c_rank = np.argsort(np.argsort(c_ids))
+        least = np.full(len(d), -np.inf)
+        if known:
+            least = np.asarray(dirty["similarity"], np.float64) - (TIE_EPS + SHORTLIST_SLACK)
         out_r, out_c = [], []
         step = max(1, CHUNK // len(c))
         for start in range(0, len(d), step):
@@ -131,7 +134,10 @@ def _tile_shortlist(names: list[str], approximate: bool = False):
                 r = np.arange(len(k))
             else:
                 best = s.max(axis=1)
-                r, k = np.divmod(np.flatnonzero(s >= (best - (TIE_EPS + SHORTLIST_SLACK))[:, None]), len(c))
+                hopeful = np.flatnonzero(best >= least[start:start + step])
+                near = s[hopeful] >= (best[hopeful] - (TIE_EPS + SHORTLIST_SLACK))[:, None]
+                r, k = np.divmod(np.flatnonzero(near), len(c))
+                r = hopeful[r]
                 exact = _exact_rows(d[r + start], c[k])
                 top = np.full(len(s), -np.inf)
                 np.maximum.at(top, r, exact)
@@ -153,6 +159,16 @@ def _tile_shortlist(names: list[str], approximate: bool = False):
     return run
 
 
+def _tile_task(names: list[str], approximate: bool, known: bool):
+    """``_tile_shortlist`` over Arrow tables. There are thousands of tiles, and making data frames takes longer
+    than comparing the rows of most."""
+    shortlist = _tile_shortlist(names, approximate, known)
+
+    def run(dirty: pa.Table, donors: pa.Table) -> pa.Table:
+        return pa.Table.from_pandas(shortlist(dirty, donors), preserve_index=False)
+    return run
+
+
 def _norm_sq(cols: list[str]):
     total = None
     for n in vector_names(cols):
@@ -195,7 +211,11 @@ def task_count(tiles: int, pairs: int, cores: int) -> int:
 
 def _search_groups(d: DataFrame, c: DataFrame, gcols: list[str], names: list[str], dirty_block: int,
                    donor_block: int, approximate: bool) -> DataFrame:
-    """Compare every row with all donors of its group, in tiles, and keep the best of each."""
+    """Compare every row with all donors of its group, in tiles, and keep the best of each tile.
+
+    If ``d`` has ``similarity``, the best found elsewhere, donors that can't match it are left out.
+    """
+    known = ["similarity"] if "similarity" in d.columns else []
     plan = _block_plan(d, c, gcols, dirty_block, donor_block)
     stats = plan.agg(F.count("*").alias("groups"),
                      F.sum(F.col("_I") * F.col("_J")).alias("tiles"), F.sum("_pairs").alias("pairs")).first()
@@ -213,11 +233,10 @@ def _search_groups(d: DataFrame, c: DataFrame, gcols: list[str], names: list[str
     # Tiles have small inputs for their work, so adaptive coalescing would serialize them. Both sides share this
     # partitioning, so the co-group adds no further shuffle.
     parts = task_count(stats["tiles"] or 1, stats["pairs"] or 1, d.sparkSession.sparkContext.defaultParallelism)
-    d_rep = d_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
+    d_rep = d_rep.select(*keys, "row_id", *names, *known).repartition(parts, *keys)
     c_rep = c_rep.select(*keys, "row_id", *names).repartition(parts, *keys)
-    shortlist = (d_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys))
-                 .applyInPandas(_tile_shortlist(names, approximate), PAIR_SCHEMA))
-    return pick_best(shortlist)
+    return (d_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys))
+            .applyInArrow(_tile_task(names, approximate, bool(known)), PAIR_SCHEMA))
 
 
 def _search_cells(d: DataFrame, c: DataFrame, gcols: list[str], cell_donors: int, names: list[str],
@@ -230,8 +249,9 @@ def _search_cells(d: DataFrame, c: DataFrame, gcols: list[str], cell_donors: int
     sizes = ([*gcols, "_cell"], names, dirty_block, donor_block, approximate)
     first = stored(_search_groups(d, c, *sizes))
     if not cells:
-        return first
-    split = d.where(F.col("_cell") != WHOLE).join(first.select("row_id", "similarity"), "row_id", "left")
+        return pick_best(first)
+    best = first.groupBy("row_id").agg(F.max("similarity").alias("similarity"))
+    split = d.where(F.col("_cell") != WHOLE).join(best, "row_id", "left").fillna(-1.0, ["similarity"])
     rest = stored(promising_cells(split, names, gcols, cell_boxes(c, cells, names, gcols)))
     return pick_best(first.unionByName(_search_groups(rest, c, *sizes)))
 

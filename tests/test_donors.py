@@ -176,3 +176,20 @@ def test_branches_lead_to_all_near_cells():
     (1, 10, 1), (5, 10 ** 9, 5), (4000, 174_000_000, 11), (4000, 14_000_000_000, 88), (10 ** 6, 10 ** 13, 20_000)])
 def test_large_searches_use_few_long_tasks(tiles, pairs, tasks):
     assert task_count(tiles, pairs, cores=8) == tasks
+
+
+def test_ties_are_judged_by_the_best_of_all_cells(spark):
+    # The first two donors share the row's cell and tie; the third, in the other cell, ties with the second only.
+    names = NAMES[:2]
+    schema = f"row_id long, {names[0]} double, {names[1]} double"
+    sides = [(9, 0.0), (4, np.sqrt(1.6e-12)), (2, np.sqrt(3.2e-12)), (3, 0.5)]
+    near = spark.createDataFrame([(i, 1.0, float(side)) for i, side in sides], schema)
+    found = nearest_donor(spark.createDataFrame([(1, 1.0, 0.0)], schema), near, cols=VECTOR_COLUMNS[:2], cell_donors=2)
+    assert [(r.row_id, r.donor_id) for r in found.collect()] == [(1, 4)]
+
+
+def test_tiles_leave_out_what_cannot_match_the_best_known():
+    near = pd.DataFrame([(i, *(np.eye(len(NAMES))[0] + i * np.eye(len(NAMES))[1])) for i in (1, 2)], columns=["row_id", *NAMES])
+    asked = pd.DataFrame([(i, *np.eye(len(NAMES))[0]) for i in (7, 8)], columns=["row_id", *NAMES])
+    found = _tile_shortlist(NAMES, known=True)(asked.assign(similarity=[0.5, 0.9]), near)
+    assert found[["row_id", "donor_id"]].to_numpy().tolist() == [[7, 1]]
